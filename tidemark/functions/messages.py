@@ -29,7 +29,7 @@ def reload_date(text: str | Column = "reload_date") -> Column:
     m = F.regexp_extract(t, RELOAD_DATE_TEXT, 2)
     d = F.regexp_extract(t, RELOAD_DATE_TEXT, 3)
     canonical = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(t.rlike(RELOAD_DATE_TEXT), F.try_to_date(canonical, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(RELOAD_DATE_TEXT), F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
 def _c(col: str | Column) -> Column:
