@@ -19,7 +19,7 @@ at run time, and into a sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -57,23 +57,21 @@ def upsert_newer(
     source: DataFrame,
     keys: str | list[str],
     version: list[str],
+    applied: str,
 ) -> DataFrame:
     """Upsert where, per key, the row with the greatest ``version`` wins.
 
-    Rows whose version columns are NULL (for instance rows loaded before
-    versions were tracked) rank below every versioned row, and a source row wins
-    a tie, so replaying a batch changes nothing. One shuffle by key with a partial
-    aggregate; both inputs must have the same columns.
+    Rows whose ``applied`` column is NULL (rows stored before versions were
+    tracked) rank below every versioned row, whatever their version columns say;
+    on a tie the source wins, so replaying a batch changes nothing. One shuffle by
+    key with a partial aggregate; both inputs must have the same columns.
     """
     keys = _key_list(keys)
     cols = target.columns
-    rank_parts: list[Column] = []
-    for v in version:
-        rank_parts += [F.col(v).isNotNull(), F.col(v)]
     tagged = target.select(*cols, F.lit(0).alias("_side")).unionByName(
         source.select(*cols, F.lit(1).alias("_side"))
     )
-    rank = F.struct(*rank_parts, F.col("_side"))
+    rank = F.struct(F.col(applied).isNotNull(), *[F.col(v) for v in version], F.col("_side"))
     values = [c for c in cols if c not in keys]
     packed = F.struct(*[F.col(c) for c in values])
     return (

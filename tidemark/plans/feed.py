@@ -147,3 +147,9 @@ c AS (SELECT login_uuid, count(*) AS n_fetches FROM flat_users GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY n_fetches DESC, login_uuid ASC) AS INTEGER) AS rank, login_uuid, n_fetches
 FROM c ORDER BY n_fetches DESC, login_uuid ASC LIMIT 20
 """
+
+USER_REJECTS_SQL = f"""
+WITH {CHECKED_USER_FETCHES_SQL.strip()}
+SELECT DISTINCT ON (request_id) request_id, logical_ts, reason, body, error
+FROM checked_user_fetches WHERE reason IS NOT NULL
+"""

@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.calendar import date_range
 from tidemark.plans import feed, jokes, marts, refresh, schedule, sketches, users
-from tidemark.schemas import QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
+from tidemark.schemas import JOKES_COLUMNS, STAGING_COLUMNS, QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.sources.landing import land_once
 from tidemark.store import AppendTable, Workspace, new_workspace
+from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
+from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
+from tidemark.streaming.users import read_landing_stream, run_user_stream
 
 FEED_START = datetime(2025, 11, 30, 21, 0)
 FEED_HOURS = 1440
@@ -361,3 +364,57 @@ def approx_fetch_lag_quantiles(spark, tables_dir):
 def approx_top_refetched_users(spark, tables_dir):
     flat = users.flatten_users(read(spark, tables_dir, "user_fetches"))
     return sketches.heavy_hitters(flat.select("login_uuid"), HEAVY_SHARE, HEAVY_TOLERANCE)
+
+
+# -- streams over the landing tables ------------------------------------------------------------
+# Each reads its landing table as a file stream (``availableNow``) and keeps its
+# state in a fresh workspace; the returned DataFrame is the table it maintains.
+
+def _user_stream(spark, tables_dir, job, stored_staging=True, counts=False, mart=False):
+    ws = _workspace(spark, job)
+    source = read_landing_stream(spark, tables_dir, glob="user_fetches.parquet")
+    return run_user_stream(
+        spark,
+        source,
+        ws,
+        stored_staging=read(spark, tables_dir, "users_registration") if stored_staging else None,
+        stored_counts=read(spark, tables_dir, "users_count") if counts and stored_staging else None,
+        stored_mart=read(spark, tables_dir, "users_mart") if mart else None,
+        with_counts=counts,
+        with_mart=mart,
+    )
+
+
+def stream_load_users(spark, tables_dir):
+    return _user_stream(spark, tables_dir, "stream_load_users")["staging"].read().select(*STAGING_COLUMNS)
+
+
+def stream_users_count(spark, tables_dir):
+    return _user_stream(spark, tables_dir, "stream_users_count", stored_staging=False, counts=True)["counts"].read()
+
+
+def stream_refresh_marts(spark, tables_dir):
+    return _user_stream(spark, tables_dir, "stream_refresh_marts", counts=True)["counts"].read()
+
+
+def stream_users_mart(spark, tables_dir):
+    return _user_stream(spark, tables_dir, "stream_users_mart", mart=True)["mart"].read()
+
+
+def stream_load_jokes(spark, tables_dir):
+    ws = _workspace(spark, "stream_load_jokes")
+    source = read_joke_stream(spark, tables_dir, glob="joke_fetches.parquet")
+    jokes_table = run_joke_stream(
+        spark, source, ws, stored=read(spark, tables_dir, "jokes_every_day"), load_time=lambda _: JOKE_LOAD_TS
+    )
+    return jokes_table.read().select(*JOKES_COLUMNS)
+
+
+def stream_fetch_health(spark, tables_dir):
+    ws = _workspace(spark, "stream_fetch_health")
+    return run_fetch_health_stream(spark, read_landing_stream(spark, tables_dir, glob="user_fetches.parquet"), ws).read()
+
+
+def stream_user_rejects(spark, tables_dir):
+    ws = _workspace(spark, "stream_user_rejects")
+    return run_reject_stream(spark, read_landing_stream(spark, tables_dir, glob="user_fetches.parquet"), ws)
