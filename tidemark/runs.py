@@ -18,7 +18,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.calendar import date_range
-from tidemark.plans import feed, jokes, marts, refresh, schedule, sketches, users
+from tidemark.plans import chains, feed, jokes, marts, refresh, schedule, sketches, users
 from tidemark.schemas import JOKES_COLUMNS, STAGING_COLUMNS, QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.sources.landing import land_once
 from tidemark.store import AppendTable, Workspace, new_workspace
@@ -418,3 +418,44 @@ def stream_fetch_health(spark, tables_dir):
 def stream_user_rejects(spark, tables_dir):
     ws = _workspace(spark, "stream_user_rejects")
     return run_reject_stream(spark, read_landing_stream(spark, tables_dir, glob="user_fetches.parquet"), ws)
+
+
+# -- ordered, resumable loads ---------------------------------------------------------------------
+
+def catch_up_in_chunks(spark, tables_dir):
+    ws = _workspace(spark, "catch_up_in_chunks")
+    return chains.catch_up(
+        read(spark, tables_dir, "user_fetches"), ws, _run_key(), timedelta(days=1),
+        stored=read(spark, tables_dir, "users_registration"),
+    )
+
+
+def serial_replay_users(spark, tables_dir):
+    ws = _workspace(spark, "serial_replay_users")
+    return chains.catch_up(
+        read(spark, tables_dir, "user_fetches"), ws, _run_key(), timedelta(hours=1),
+        stored=read(spark, tables_dir, "users_registration"),
+    )
+
+
+def backfill_missing_user_hours(spark, tables_dir):
+    ws = _workspace(spark, "backfill_missing_user_hours")
+    missing = schedule.missing_intervals(spark, read(spark, tables_dir, "run_log"), FEED_START, FEED_END)
+    return chains.catch_up(
+        read(spark, tables_dir, "user_fetches"), ws, _run_key(), timedelta(hours=1),
+        stored=read(spark, tables_dir, "users_registration"), only=missing,
+    )
+
+
+def hourly_users_chain(spark, tables_dir):
+    flat = users.flatten_users(read(spark, tables_dir, "user_fetches"))
+    return chains.hourly_chain_counts(flat, read(spark, tables_dir, "users_registration"), read(spark, tables_dir, "users_count"))
+
+
+def run_one_interval(spark, tables_dir):
+    ws = _workspace(spark, "run_one_interval")
+    return chains.run_one_interval(
+        read(spark, tables_dir, "user_fetches"), ONE_HOUR, ws,
+        read(spark, tables_dir, "users_registration"), read(spark, tables_dir, "users_count"),
+        read(spark, tables_dir, "users_mart"),
+    )["counts"]

@@ -59,18 +59,28 @@ class Table:
         fs, root = _fs(self.spark, self.path)
         if not fs.exists(root):
             return []
+        committed = self._committed_names(fs)
         out = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             m = _SNAPSHOT.match(name)
-            if not m or not st.isDirectory():
-                continue
-            done = fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), int(m.group(2)) if m.group(2) else None, done))
+            if m and st.isDirectory():
+                out.append((int(m.group(1)), int(m.group(2)) if m.group(2) else None, name in committed))
         return sorted(out)
 
+    def _committed_names(self, fs) -> set[str]:
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v*/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        return {st.getPath().getParent().getName() for st in found}
+
     def _committed(self) -> list[tuple[int, int | None]]:
-        return [(v, tag) for v, tag, done in self._snapshots() if done]
+        fs, root = _fs(self.spark, self.path)
+        out = []
+        for name in self._committed_names(fs):
+            m = _SNAPSHOT.match(name)
+            if m:
+                out.append((int(m.group(1)), int(m.group(2)) if m.group(2) else None))
+        return sorted(out)
 
     @staticmethod
     def _name(version: int, tag: int | None) -> str:
@@ -122,7 +132,7 @@ class Table:
         writer.parquet(target)
         if self.schema is None:
             self.schema = df.schema
-        return self.read()
+        return self.spark.read.schema(self.schema).parquet(target)
 
     def drop(self) -> None:
         """Delete the whole table; only for run-scoped tables the caller created."""
