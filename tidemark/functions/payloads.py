@@ -90,14 +90,30 @@ def _transport_reason() -> Column:
     return F.col("status").isNull() | F.col("body").isNull() | F.col("error").isNotNull()
 
 
+LEAF_PREFIX = "_leaf_"
+
+
 def user_leaf(column: str) -> Column:
-    return leaf_text(f"results[0].{USER_LEAVES[column]}")
+    """Text of a user leaf, read from the column :func:`with_user_leaves` adds."""
+    return F.col(f"{LEAF_PREFIX}{column}")
+
+
+def with_user_leaves(df):
+    """Adds each leaf of ``results[0]`` as its own text column, extracted once per row.
+
+    The checks and the casts reference every leaf several times; as separate
+    columns the extraction runs once, instead of once per reference inside the
+    conditional branches.
+    """
+    leaves = [leaf_text(f"results[0].{path}").alias(f"{LEAF_PREFIX}{col}") for col, path in USER_LEAVES.items()]
+    return df.select("*", *leaves, results_array().alias("_results"))
 
 
 def user_reject_reason() -> Column:
     """First failing check of a user-API response, NULL when the fetch is valid.
 
-    Needs the columns ``status``, ``body``, ``error`` and the parsed body ``_json``.
+    Needs the columns ``status``, ``body``, ``error``, the parsed body ``_json``
+    and the leaf columns of :func:`with_user_leaves`.
     """
     missing = None
     for column in USER_LEAVES:
@@ -109,7 +125,7 @@ def user_reject_reason() -> Column:
         | ~decimal_text_ok(user_leaf("location_coordinates_latitude"))
         | ~decimal_text_ok(user_leaf("location_coordinates_longitude"))
     )
-    results = results_array()
+    results = F.col("_results")
     return (
         F.when(_transport_reason(), F.lit("transport"))
         .when(F.col("status") != 200, F.lit("status"))

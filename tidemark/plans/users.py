@@ -17,7 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.payloads import PARSED, leaf_text, parse_body, results_array, user_columns, user_reject_reason
+from tidemark.functions.payloads import (
+    PARSED,
+    leaf_text,
+    parse_body,
+    results_array,
+    user_columns,
+    user_reject_reason,
+    with_user_leaves,
+)
 from tidemark.operators.keys import assert_unique_keys, latest_per_key
 from tidemark.operators.merge import change_summary, upsert
 from tidemark.schemas import QUARANTINE, STAGING_COLUMNS, USERS_REGISTRATION
@@ -28,7 +36,8 @@ LATEST_ORDER = ["login_registration_ts", "request_id"]
 
 def check_user_fetches(fetches: DataFrame) -> DataFrame:
     """Every landed row with its parsed body (``_json``) and reject ``reason`` (NULL when valid)."""
-    return fetches.withColumn(PARSED, parse_body("body")).withColumn("reason", user_reject_reason())
+    parsed = with_user_leaves(fetches.withColumn(PARSED, parse_body("body")))
+    return parsed.withColumn("reason", user_reject_reason())
 
 
 def validate_user_payloads(fetches: DataFrame) -> DataFrame:
