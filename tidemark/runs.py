@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.calendar import date_range
 from tidemark.plans import chains, feed, jokes, marts, refresh, schedule, sketches, users
 from tidemark.schemas import JOKES_COLUMNS, STAGING_COLUMNS, QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
-from tidemark.sources.landing import land_once
+from tidemark.sources.landing import land_once, spread
 from tidemark.store import AppendTable, Workspace, new_workspace
 from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
 from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
@@ -44,10 +44,15 @@ HEAVY_TOLERANCE = 0.001
 TOP_USERS = 20
 
 
+LANDING_TABLES = ("user_fetches", "joke_fetches")
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of ``tables_dir`` with its declared schema; landing scans are spread over the cores."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LANDING_TABLES else df
 
 
 def _workspace(spark: SparkSession, job: str) -> Workspace:
