@@ -21,6 +21,7 @@ from tidemark.functions.calendar import ntz
 from tidemark.operators.merge import upsert_newer
 from tidemark.plans.jokes import checked_joke_rows, joke_rejects, latest_joke_per_id, project_checked
 from tidemark.schemas import JOKE_FETCHES, JOKES_COLUMNS, JOKES_EVERY_DAY, QUARANTINE
+from tidemark.sources.landing import spread
 from tidemark.store import AppendTable, Table, Workspace
 from tidemark.streaming.users import _tag_at_least, run_available
 
@@ -69,7 +70,7 @@ class JokeStreamSink:
         if _tag_at_least(self.jokes, batch_id):
             return
         load_ts = self.load_time(batch_id)
-        stage = self.workspace.stage("joke_fetches_checked", f"b{batch_id}", checked_joke_rows(batch))
+        stage = self.workspace.stage("joke_fetches_checked", f"b{batch_id}", checked_joke_rows(spread(batch)))
         try:
             checked = stage.read()
             if self.quarantine is not None and batch_id not in self.quarantine.tags():
