@@ -145,6 +145,30 @@ class PrefixTree:
         return order[::-1]
 
 
+def _find(top: list[int], i: int) -> int:
+    while top[i] != i:
+        top[i] = top[top[i]]
+        i = top[i]
+    return i
+
+
+def _groups(ranked: list[np.ndarray], count: np.ndarray, percent: int) -> list[list[int]]:
+    """Sets that can be similar: two of them share one of their rarest shingles, as many as either may lack and one more."""
+    rarest = [s[least_overlap(len(s), percent) - 1 :] if len(s) else s for s in ranked]
+    shingle, owner = np.concatenate([*rarest, np.zeros(0, np.int64)]), np.repeat(np.arange(len(ranked)), [len(s) for s in rarest])
+    held = count[shingle] > 1
+    order = np.lexsort((owner[held], shingle[held]))
+    shingle, owner = shingle[held][order], owner[held][order]
+    same = shingle[1:] == shingle[:-1]
+    top = list(range(len(ranked)))
+    for a, b in np.unique(np.stack((owner[:-1][same], owner[1:][same])), axis=1).T.tolist():
+        top[_find(top, a)] = _find(top, b)
+    groups: dict[int, list[int]] = {}
+    for i in range(len(ranked)):
+        groups.setdefault(_find(top, i), []).append(i)
+    return [g for g in groups.values() if len(g) > 1]
+
+
 def link_sets(sets: list[np.ndarray], stored: list[int], asking: list[int], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect every similar pair of an asking and a stored set, with no more links than sets."""
     values, rank, count = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
@@ -153,46 +177,43 @@ def link_sets(sets: list[np.ndarray], stored: list[int], asking: list[int], perc
     rank = place[rank]
     ends = np.cumsum([len(s) for s in sets])
     ranked = [np.sort(rank[e - len(s) : e]) for s, e in zip(sets, ends, strict=True)]
-    tree = PrefixTree([ranked[i] for i in stored])
-    top = list(range(len(sets)))
-    links = []
-
-    def find(i: int) -> int:
-        while top[i] != i:
-            top[i] = top[top[i]]
-            i = top[i]
-        return i
-
-    has = np.zeros(len(values), bool)
-    for x in asking:
-        size = len(ranked[x])
-        if not size:
+    top, has, links = list(range(len(sets))), np.zeros(len(values), bool), []
+    stores, asks = set(stored), set(asking)
+    for group in _groups(ranked, -np.sort(-count), percent):
+        kept = [i for i in group if i in stores]
+        tree = PrefixTree([ranked[i] for i in kept])
+        for x in group:
+            if x in asks:
+                has[ranked[x]] = True
+                links += _walk(tree, kept, x, len(ranked[x]), has, top, percent)
+                has[ranked[x]] = False
+    return links
+
+
+def _walk(tree: PrefixTree, stored: list[int], x: int, size: int, has: np.ndarray, top: list[int], percent: int) -> list[tuple[int, int]]:
+    """New links of set ``x``, whose ranks ``has`` marks, with sets of the tree; ``top`` knows who is linked already."""
+    links, walk, seen, room = [], [(0, 0)], [], 100 + percent
+    while walk:
+        node, overlap = walk.pop()
+        if tree.one[node] >= 0 and _find(top, tree.one[node]) == _find(top, x):
+            continue  # all sets below are linked with this one already
+        overlap += int(np.count_nonzero(has[tree.edge[node]]))
+        least, most, depth = tree.least[node], tree.most[node], tree.depth[node]
+        if room * (overlap + most - depth) < percent * (size + most) or 100 * size < percent * least or 100 * most < percent * size:
             continue
-        has[ranked[x]] = True
-        walk, seen = [(0, 0)], []
-        while walk:
-            node, overlap = walk.pop()
-            if tree.one[node] >= 0 and find(tree.one[node]) == find(x):
-                continue  # all sets below are linked with this one already
-            overlap += int(np.count_nonzero(has[tree.edge[node]]))
-            least, most, depth = tree.least[node], tree.most[node], tree.depth[node]
-            room = 100 + percent
-            if room * (overlap + most - depth) < percent * (size + most) or 100 * size < percent * least or 100 * most < percent * size:
-                continue
-            seen.append(node)
-            if tree.leaves[node] and room * overlap >= percent * (size + depth):
-                for y in tree.leaves[node]:
-                    a, b = find(x), find(stored[y])
-                    if a != b:
-                        top[a] = b
-                        links.append((x, stored[y]))
-            walk.extend((c, overlap) for c in tree.below[node])
-        for node in reversed(seen):  # subtrees that have become one component are known by one member
-            if tree.one[node] < 0:
-                inside = [stored[y] for y in tree.leaves[node]] + [tree.one[c] for c in tree.below[node]]
-                if min(inside) >= 0 and len({find(y) for y in inside}) == 1:
-                    tree.one[node] = inside[0]
-        has[ranked[x]] = False
+        seen.append(node)
+        if tree.leaves[node] and room * overlap >= percent * (size + depth):
+            for y in tree.leaves[node]:
+                a, b = _find(top, x), _find(top, stored[y])
+                if a != b:
+                    top[a] = b
+                    links.append((x, stored[y]))
+        walk.extend((c, overlap) for c in tree.below[node])
+    for node in reversed(seen):  # subtrees that have become one component are known by one member
+        if tree.one[node] < 0:
+            inside = [stored[y] for y in tree.leaves[node]] + [tree.one[c] for c in tree.below[node]]
+            if inside and min(inside) >= 0 and len({_find(top, y) for y in inside}) == 1:
+                tree.one[node] = inside[0]
     return links
 
 
@@ -236,7 +257,8 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PE
 
     members = staging.save(classes.join(groups.withColumnRenamed("node", "mark"), "mark").select("first_id", "n_shingles", F.col("component").alias("part")))
     sizes = members.groupBy("part").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    full = docs.join(members.select(F.col("first_id").alias("doc_id"), "part"), "doc_id").mapInArrow(_full_sets, "doc_id long, part long, shingles array<long>")
+    # Both sides are large in a large corpus, so they meet by sorting at any size.
+    full = docs.join(members.hint("merge").select(F.col("first_id").alias("doc_id"), "part"), "doc_id").mapInArrow(_full_sets, "doc_id long, part long, shingles array<long>")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = full.join(sizes, "part").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = placed.select("part", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "doc_id", "shingles")
