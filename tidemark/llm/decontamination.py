@@ -109,7 +109,7 @@ class Benchmark:
                 for share in self.sampled[walk, sample]:
                     chosen = written[(share * steps).astype(np.int64), np.arange(len(start))]
                     out[:, walk, sample] = out[:, walk, sample] * np.uint64(1_000_003) + chosen.astype(np.uint64)
-        return out.reshape(len(start), -1)
+        return out.reshape(len(start), WALKS * SAMPLES)
 
     def passages(self, texts: Texts) -> list[tuple[int, int, int, int, int]]:
         """(row, item, first byte, byte after, distance) of every passage in a slice of texts."""

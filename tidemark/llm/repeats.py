@@ -28,6 +28,7 @@ GRAM = 24
 PLACE_BITS = 24
 LARGEST = (1 << PLACE_BITS) - LENGTH
 GROUP_ROWS = 40_000
+SORTED_STRINGS = 1_500_000
 LAST = (1 << 63) - 1
 
 
@@ -127,19 +128,31 @@ def _repeated(table: pa.Table) -> pa.Table:
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)
     count = np.diff(ends) - LENGTH + 1
-    row = np.repeat(np.arange(len(count)), count)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    order, same = sort_strings(data, ends[row] + step, anchor[row])
-    # Among equal strings the earliest stays.
     age = np.empty(len(key), np.int64)
     age[np.lexsort((place, key))] = np.arange(len(key))
-    when = (age[row] * 128 + step)[order]
-    earliest = np.minimum.reduceat(when, np.flatnonzero(np.diff(same, prepend=-1))) if len(when) else when
-    later = np.zeros(len(row), bool)
-    later[order] = when > earliest[same]
-    hit = np.flatnonzero(later)
-    new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0))
-    begin, last = hit[new], hit[np.append(new[1:], len(hit)) - 1] if len(hit) else hit
+    # Equal strings begin alike, so an anchor with very many strings is sorted part by part.
+    parts = int(count.sum()) // SORTED_STRINGS + 1
+    dealt: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(parts)]
+    for block in range(0, len(count), GROUP_ROWS):
+        own = count[block : block + GROUP_ROWS]
+        row = np.repeat(np.arange(block, block + len(own), dtype=np.int32), own)
+        step = (np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)).astype(np.int32)
+        part = mix(_eights(data)[ends[row] + step].astype(np.uint64)) % np.uint64(parts)
+        for i in range(parts):
+            dealt[i].append((row[part == i], step[part == i]))
+    hits = [np.zeros(0, np.int64)]
+    while dealt:
+        row, step = (np.concatenate(x) for x in zip(*dealt.pop(), strict=True))
+        if len(row):
+            order, same = sort_strings(data, ends[row] + step, anchor[row])
+            # Among equal strings the earliest stays.
+            when = (age[row] * 128 + step)[order]
+            later = order[when > np.minimum.reduceat(when, np.flatnonzero(np.diff(same, prepend=-1)))[same]]
+            hits.append(row[later].astype(np.int64) * 128 + step[later])
+    hit = np.sort(np.concatenate(hits))
+    row, step = np.divmod(hit, 128)
+    begin = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
+    last = np.append(begin[1:], len(hit))[: len(begin)] - 1
     at = place[row[begin]] + step[begin]
     return pa.table({"key": key[row[begin]], "start": at, "end": at + last - begin + LENGTH})
 
