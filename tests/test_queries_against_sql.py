@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
@@ -18,7 +21,8 @@ def _fill(sql: str, **params) -> str:
 DAYS = {"first_day": runs.REFRESH_DAYS[0].isoformat(), "last_day": runs.REFRESH_DAYS[-1].isoformat()}
 SPAN = {"start": runs.FEED_START.isoformat(sep=" "), "end": runs.FEED_END.isoformat(sep=" ")}
 WEEK = {"start": runs.UPSERT_WEEK[0].isoformat(sep=" "), "end": runs.UPSERT_WEEK[1].isoformat(sep=" ")}
-LOAD = {"load_ts": runs.JOKE_LOAD_TS.isoformat(sep=" ")}
+LOAD_TS = datetime(2026, 1, 29, 21, 0)
+LOAD = {"load_ts": LOAD_TS.isoformat(sep=" ")}
 
 CASES = {
     "validate_user_payloads": (runs.validate_user_payloads, users.VALIDATE_USER_PAYLOADS_SQL),
@@ -50,10 +54,10 @@ CASES = {
     "mart_drift_audit": (runs.mart_drift_audit, marts.MART_DRIFT_AUDIT_SQL),
     "staging_null_markers": (runs.staging_null_markers, marts.STAGING_NULL_MARKERS_SQL),
     "validate_joke_payloads": (runs.validate_joke_payloads, jokes.VALIDATE_JOKE_PAYLOADS_SQL),
-    "project_jokes": (runs.project_jokes, _fill(jokes.PROJECT_JOKES_SQL, **LOAD)),
-    "latest_joke_per_id": (runs.latest_joke_per_id, _fill(jokes.LATEST_JOKE_PER_ID_SQL, **LOAD)),
-    "load_jokes_upsert": (runs.load_jokes_upsert, _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
-    "load_jokes_staged": (runs.load_jokes_staged, _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
+    "project_jokes": (partial(runs.project_jokes, load_ts=LOAD_TS), _fill(jokes.PROJECT_JOKES_SQL, **LOAD)),
+    "latest_joke_per_id": (partial(runs.latest_joke_per_id, load_ts=LOAD_TS), _fill(jokes.LATEST_JOKE_PER_ID_SQL, **LOAD)),
+    "load_jokes_upsert": (partial(runs.load_jokes_upsert, load_ts=LOAD_TS), _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
+    "load_jokes_staged": (partial(runs.load_jokes_staged, load_ts=LOAD_TS), _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
     "render_jokes": (runs.render_jokes, jokes.RENDER_JOKES_SQL),
     "joke_version_history": (runs.joke_version_history, _fill(jokes.JOKE_VERSION_HISTORY_SQL, **LOAD)),
     "latest_run_state": (runs.latest_run_state, schedule.LATEST_RUN_STATE_SQL),
@@ -74,10 +78,10 @@ CASES = {
     "stream_users_count": (runs.stream_users_count, refresh.SIGNUPS_PER_DAY_SQL),
     "stream_refresh_marts": (runs.stream_refresh_marts, refresh.REFRESH_TOUCHED_DAYS_SQL),
     "stream_users_mart": (runs.stream_users_mart, refresh.REFRESH_TOUCHED_USERS_MART_SQL),
-    "stream_load_jokes": (runs.stream_load_jokes, _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
+    "stream_load_jokes": (partial(runs.stream_load_jokes, load_ts=LOAD_TS), _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
     "stream_fetch_health": (runs.stream_fetch_health, feed.FETCH_HEALTH_HOURLY_SQL),
     "stream_user_rejects": (runs.stream_user_rejects, feed.USER_REJECTS_SQL),
-    "hourly_users_chain": (runs.hourly_users_chain, chains.HOURLY_USERS_CHAIN_SQL),
+    "hourly_chain_counts": (runs.hourly_chain_counts, chains.HOURLY_USERS_CHAIN_SQL),
     "run_one_interval": (runs.run_one_interval, _fill(chains.RUN_ONE_INTERVAL_SQL, hour=runs.ONE_HOUR.isoformat(sep=" "))),
 }
 

@@ -7,10 +7,14 @@ import os
 import shutil
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import body, fetch_row, user
+from tests.builders import fetches as landed_fetches
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 from tidemark import runs
+from tidemark.functions.calendar import interval_labels
 from tidemark.plans import chains, refresh, users
 from tidemark.schemas import STAGING_COLUMNS, USER_FETCHES
 from tidemark.store import Workspace
@@ -80,10 +84,11 @@ def test_chunked_catch_up_resumes_after_a_stop(spark, scratch):
     staging.write(stored.select(*STAGING_COLUMNS))
     # First run stops after the chunks up to 2025-12-10.
     early = flat_table.read().where(F.col("logical_date") <= F.lit("2025-12-10").cast("date"))
-    chains.load_in_chunks(early, staging, timedelta(days=1))
-    done = chains.finished_chunks(staging)
+    progress = chains.chunk_progress(ws, "r1")
+    chains.load_in_chunks(early, staging, progress, timedelta(days=1))
+    done = chains.finished_chunks(ws, "r1")
     assert max(done) <= datetime(2025, 12, 10)
-    out = chains.load_in_chunks(flat_table.read(), staging, timedelta(days=1))
+    out = chains.load_in_chunks(flat_table.read(), staging, progress, timedelta(days=1))
     assert_same_rows(out.select(*STAGING_COLUMNS), users.LOAD_USERS_STAGING_SQL, folder)
 
 
@@ -144,3 +149,41 @@ def test_signups_end_to_end_counts_each_user_once(spark):
     total = got.agg(F.sum("cnt")).first()[0]
     distinct_users = users.flatten_users(spark.read.parquet(f"{folder}/user_fetches.parquet")).select("login_uuid").distinct().count()
     assert total == distinct_users
+
+
+def test_earlier_and_newly_landed_hours_are_loaded_later(spark, scratch):
+    """The users are made up: one fetch for each hour, landed out of order under one run key."""
+    ws = Workspace(spark, f"{scratch}/ws")
+    first, second, third = (datetime(2025, 12, d, 5) for d in (2, 3, 3))
+    rows = [fetch_row(1, second, body(user("00000001-0000-4000-8000-000000000000"))), fetch_row(2, first, body(user("00000002-0000-4000-8000-000000000000"))), fetch_row(3, third, body(user("00000003-0000-4000-8000-000000000000")))]
+    for upto in ([0], [0, 1], [0, 1, 2]):
+        landed = landed_fetches(spark, [rows[i] for i in upto])
+        staging = chains.catch_up(landed, ws, "r1", timedelta(hours=1))
+        assert staging.count() == len(upto)
+    assert chains.finished_chunks(ws, "r1") == [first, second]
+
+
+def test_a_stop_before_the_marts_repeats_the_hour(spark, scratch):
+    ws = Workspace(spark, f"{scratch}/ws")
+    hour = datetime(2025, 12, 2, 5)
+    flat = chains.stage_flat_by_day(ws, landed_fetches(spark, [fetch_row(1, hour, body(user("00000001-0000-4000-8000-000000000000")))]), "r1").read()
+    staging, progress, seen = ws.table("stg/users_registration"), chains.chunk_progress(ws, "r1"), []
+    staging.write(flat.select(*STAGING_COLUMNS).limit(0))
+
+    def stops(start, after):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        chains.load_in_chunks(flat, staging, progress, timedelta(hours=1), after_chunk=stops)
+    chains.load_in_chunks(flat, staging, progress, timedelta(hours=1), after_chunk=lambda start, after: seen.append(after.count()))
+    assert seen == [1] and chains.finished_chunks(ws, "r1") == [hour]
+
+
+def test_interval_labels_are_the_stored_digits_in_any_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:30:00' AS t").select(*interval_labels("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-03-08", "202603082", "20260308023000")

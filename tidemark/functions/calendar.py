@@ -65,12 +65,14 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def interval_labels(ts: str | Column) -> list[Column]:
-    """``ds`` (yyyy-MM-dd), ``run_key`` (yyyyMMdd + unpadded hour) and a 14-digit stamp."""
+    """``ds`` (yyyy-MM-dd), ``run_key`` (yyyyMMdd + unpadded hour) and a 14-digit stamp, as stored, in any session zone."""
     t = _c(ts)
+    text = t.cast("string")
+    ds, stamp = F.substring(text, 1, 10), F.translate(F.substring(text, 1, 19), "- :", "")
     return [
-        F.date_format(t, "yyyy-MM-dd").alias("ds"),
-        F.concat(F.date_format(t, "yyyyMMdd"), F.hour(t).cast("string")).alias("run_key"),
-        F.date_format(t, "yyyyMMddHHmmss").alias("stamp"),
+        ds.alias("ds"),
+        F.concat(F.translate(ds, "-", ""), F.hour(t).cast("string")).alias("run_key"),
+        stamp.alias("stamp"),
     ]
 
 

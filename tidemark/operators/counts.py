@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.calendar import calendar_date
 from tidemark.operators.merge import delete_by_keys, upsert
 
-# A list of calendar days is broadcast only below this many rows; a century of
-# days is 36,525, so any real day list fits and the check is a guard, not a cap.
-MAX_BROADCAST_DAYS = 100_000
-
 
 def daily_counts(df: DataFrame, ts_col: str = "login_registration_ts", date_col: str = "registration_date") -> DataFrame:
     """``count(*)`` per calendar date of ``ts_col``; days without rows give no row.
@@ -26,11 +22,8 @@ def hourly_counts(df: DataFrame, hour_col: str = "hour_start") -> DataFrame:
 
 
 def days_frame(days: DataFrame, date_col: str = "registration_date") -> DataFrame:
-    """Distinct days, broadcast when the (checked) list is small."""
-    distinct = days.select(date_col).where(F.col(date_col).isNotNull()).distinct()
-    if distinct.count() <= MAX_BROADCAST_DAYS:
-        return F.broadcast(distinct)
-    return distinct
+    """Distinct days; Spark picks the join from their size."""
+    return days.select(date_col).where(F.col(date_col).isNotNull()).distinct()
 
 
 def rows_on_days(df: DataFrame, days: DataFrame, ts_col: str = "login_registration_ts", date_col: str = "registration_date") -> DataFrame:

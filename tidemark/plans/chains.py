@@ -4,9 +4,10 @@ The scheduler loads one logical hour at a time, in order. Because a later fetch
 of a user always replaces an earlier one, applying the latest fetch per user
 of several consecutive hours at once leaves the same staging table as applying
 those hours one by one. The chunked loader below uses that: it walks chunks
-(hours or days) in increasing order, writes staging after every chunk with the
-chunk recorded in the same commit, and on a restart resumes at the first chunk
-not recorded. Re-running a chunk leaves the same table.
+(hours or days) in increasing order, writes staging and what hangs on it after
+every chunk, and then records the chunk with its number of fetches. A restart
+loads the chunks that are not recorded or have new fetches. Re-running a chunk
+leaves the same table.
 
 The raw bodies are parsed once for the whole run into a staged table
 partitioned by logical date, so each chunk reads only its own day's files.
@@ -37,8 +38,8 @@ def stage_flat_by_day(workspace: Workspace, fetches: DataFrame, run_key: str) ->
     return table
 
 
-def chunk_starts(flat: DataFrame, every: timedelta) -> list[datetime]:
-    """Starts of the chunks (hours or days) that hold at least one fetch, in order.
+def chunk_sizes(flat: DataFrame, every: timedelta) -> dict[datetime, int]:
+    """Starts of the chunks (hours or days) that hold at least one fetch, in order, with their fetches.
 
     Only chunk keys reach the driver: at most one per hour of the feed's span.
     """
@@ -48,7 +49,7 @@ def chunk_starts(flat: DataFrame, every: timedelta) -> list[datetime]:
         key = F.col("logical_date").cast("timestamp_ntz")
     else:
         raise ValueError("chunks are hours or days")
-    return [r[0] for r in flat.select(key.alias("k")).distinct().orderBy("k").collect()]
+    return {r["k"]: r["count"] for r in flat.groupBy(key.alias("k")).count().orderBy("k").collect()}
 
 
 def _chunk_rows(flat: DataFrame, start: datetime, every: timedelta) -> DataFrame:
@@ -62,45 +63,37 @@ def _chunk_rows(flat: DataFrame, start: datetime, every: timedelta) -> DataFrame
 def load_in_chunks(
     flat: DataFrame,
     staging: Table,
+    progress: AppendTable,
     every: timedelta,
-    only: DataFrame | None = None,
     after_chunk=None,
 ) -> DataFrame:
-    """Upsert ``flat`` into ``staging`` chunk by chunk, resuming after the last finished chunk.
+    """Upsert ``flat`` into ``staging`` chunk by chunk, leaving out the chunks that ``progress`` has.
 
-    Each chunk's staging snapshot is tagged with the chunk's start (epoch
-    hours), so the record of finished chunks is committed in the same write as
-    the data; a restart skips every chunk up to the tag of the newest snapshot.
-    ``only`` restricts the load to fetches whose logical hour is listed in it
-    (a back-fill of missing hours). ``after_chunk(start, staging_df)`` runs after
+    A chunk is recorded last, after staging and ``after_chunk``, so a stop in
+    between repeats it. Chunks may be loaded in any order of runs: an earlier
+    hour back-filled later, or one with newly landed fetches, is loaded then.
+    ``after_chunk(start, staging_df)`` runs after
     each chunk's staging write.
     """
-    if only is not None:
-        flat = flat.join(F.broadcast(only.select(F.col("logical_ts").alias("login_registration_ts"))), "login_registration_ts", "left_semi")
-    last_done = staging.current_tag() if staging.exists() else None
-    for start in chunk_starts(flat, every):
-        tag = chunk_tag(start)
-        if last_done is not None and tag <= last_done:
+    done = {r["logical_ts"]: r["fetches"] for r in progress.read().groupBy("logical_ts").agg(F.max("fetches").alias("fetches")).collect()}
+    for start, fetches in chunk_sizes(flat, every).items():
+        if done.get(start) == fetches:
             continue
         rows = _chunk_rows(flat, start, every).select("request_id", *STAGING_COLUMNS)
-        after = staging.write(upsert_latest(staging.read(), rows), tag=tag)
+        after = staging.write(upsert_latest(staging.read(), rows))
         if after_chunk is not None:
             after_chunk(start, after)
+        progress.append(staging.spark.createDataFrame([(start, fetches)], COMPLETED_INTERVALS))
     return staging.read()
 
 
-def chunk_tag(start: datetime) -> int:
-    """A chunk's start as whole hours since 1970-01-01, the tag of the snapshot that finished it."""
-    return int((start - datetime(1970, 1, 1)).total_seconds() // 3600)
-
-
-def finished_chunks(staging: Table) -> list[datetime]:
-    """Starts of the chunks recorded as finished in ``staging``'s snapshot tags."""
-    return [datetime(1970, 1, 1) + timedelta(hours=t) for _, t in staging._committed() if t is not None]
+def chunk_progress(workspace: Workspace, run_key: str) -> AppendTable:
+    """The chunks that the run has finished, with the fetches each held."""
+    return AppendTable(workspace.spark, f"{workspace.root}/progress/{run_key}", COMPLETED_INTERVALS)
 
 
-def workspace_row(spark: SparkSession, start: datetime) -> DataFrame:
-    return spark.createDataFrame([(start,)], COMPLETED_INTERVALS)
+def finished_chunks(workspace: Workspace, run_key: str) -> list[datetime]:
+    return sorted({r["logical_ts"] for r in chunk_progress(workspace, run_key).read().collect()})
 
 
 def catch_up(
@@ -113,17 +106,17 @@ def catch_up(
 ) -> DataFrame:
     """Resumable back-fill of ``fetches`` into the workspace's staging in ordered chunks.
 
-    Staging starts from ``stored`` on the first run; the parsed input and the
-    progress record live in the workspace, so calling again with the same
-    workspace and run key continues where a stopped run ended.
+    Staging starts from ``stored`` on the first run; the progress record lives in
+    the workspace, so calling again with the same workspace and run key continues
+    where a stopped run ended, and also loads fetches that landed since.
     """
     staging = workspace.table("stg/users_registration", USERS_REGISTRATION)
     if not staging.exists():
         staging.write(stored.select(*STAGING_COLUMNS) if stored is not None else staging.spark.createDataFrame([], USERS_REGISTRATION))
-    flat_table = Table(workspace.spark, f"{workspace.root}/tmp/flat_users_{run_key}")
-    if not flat_table.exists():
-        flat_table = stage_flat_by_day(workspace, fetches, run_key)
-    return load_in_chunks(flat_table.read(), staging, every, only=only)
+    if only is not None:  # other hours are not parsed at all
+        fetches = fetches.join(only.select("logical_ts"), "logical_ts", "left_semi").select(fetches.columns)
+    flat = stage_flat_by_day(workspace, fetches, run_key).read()
+    return load_in_chunks(flat, staging, chunk_progress(workspace, run_key), every)
 
 
 def run_hourly_chain(
@@ -158,10 +151,8 @@ def run_hourly_chain(
     staging = workspace.table("stg/users_registration", USERS_REGISTRATION)
     if not staging.exists():
         staging.write(stored_staging.select(*STAGING_COLUMNS))
-    flat_table = Table(spark, f"{workspace.root}/tmp/flat_users_{run_key}")
-    if not flat_table.exists():
-        flat_table = stage_flat_by_day(workspace, fetches, run_key)
-    load_in_chunks(flat_table.read(), staging, timedelta(hours=1), after_chunk=refresh_day)
+    flat = stage_flat_by_day(workspace, fetches, run_key).read()
+    load_in_chunks(flat, staging, chunk_progress(workspace, run_key), timedelta(hours=1), after_chunk=refresh_day)
     return {"staging": staging, "counts": counts, "mart": mart}
 
 

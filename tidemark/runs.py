@@ -13,14 +13,14 @@ at 2025-12-01 00:00 in the scheduler's zone (Europe/Moscow, UTC+3), which is
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.calendar import date_range
 from tidemark.plans import chains, feed, jokes, marts, refresh, schedule, sketches, users
 from tidemark.schemas import JOKES_COLUMNS, STAGING_COLUMNS, QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
-from tidemark.sources.landing import land_once, spread
+from tidemark.sources.landing import land_once
 from tidemark.store import AppendTable, Workspace, new_workspace
 from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
 from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
@@ -36,23 +36,22 @@ DAILY_RUN_AT = timedelta(hours=10)
 REFRESH_DAYS = date_range(date(2025, 12, 10), date(2025, 12, 16))
 UPSERT_WEEK = (datetime(2026, 1, 5), datetime(2026, 1, 12))
 ONE_HOUR = datetime(2025, 12, 15, 10, 0)
-# The load time stamped on joke rows by a run; fixed so reruns are reproducible.
-JOKE_LOAD_TS = datetime(2026, 1, 29, 21, 0)
 
 HEAVY_SHARE = 0.01
 HEAVY_TOLERANCE = 0.001
 TOP_USERS = 20
 
 
-LANDING_TABLES = ("user_fetches", "joke_fetches")
-
-
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of ``tables_dir`` with its declared schema; landing scans are spread over the cores."""
+    """A table of ``tables_dir`` with its declared schema."""
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in LANDING_TABLES else df
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def load_time() -> datetime:
+    """The clock as tables store it: UTC without a zone. A run reads it once."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def _workspace(spark: SparkSession, job: str) -> Workspace:
@@ -250,34 +249,35 @@ def validate_joke_payloads(spark, tables_dir):
     return jokes.validate_joke_payloads(read(spark, tables_dir, "joke_fetches"))
 
 
-def project_jokes(spark, tables_dir):
-    return jokes.project_jokes(read(spark, tables_dir, "joke_fetches"), JOKE_LOAD_TS)
+def project_jokes(spark, tables_dir, load_ts=None):
+    return jokes.project_jokes(read(spark, tables_dir, "joke_fetches"), load_ts or load_time())
 
 
-def latest_joke_per_id(spark, tables_dir):
-    return jokes.latest_joke_per_id(jokes.project_jokes(read(spark, tables_dir, "joke_fetches"), JOKE_LOAD_TS))
+def latest_joke_per_id(spark, tables_dir, load_ts=None):
+    return jokes.latest_joke_per_id(project_jokes(spark, tables_dir, load_ts))
 
 
-def _load_jokes(spark, tables_dir, strategy):
+def _load_jokes(spark, tables_dir, strategy, load_ts):
+    load_ts = load_ts or load_time()
     ws = _workspace(spark, f"load_jokes_{strategy}")
     return jokes.load_jokes(
         read(spark, tables_dir, "joke_fetches"),
         ws.table("public/jokes_every_day"),
         ws,
-        _run_key(JOKE_LOAD_TS),
-        JOKE_LOAD_TS,
+        _run_key(load_ts),
+        load_ts,
         strategy=strategy,
         target=read(spark, tables_dir, "jokes_every_day"),
         quarantine=AppendTable(spark, f"{ws.root}/quarantine/joke_fetches", QUARANTINE),
     )
 
 
-def load_jokes_upsert(spark, tables_dir):
-    return _load_jokes(spark, tables_dir, "upsert")
+def load_jokes_upsert(spark, tables_dir, load_ts=None):
+    return _load_jokes(spark, tables_dir, "upsert", load_ts)
 
 
-def load_jokes_staged(spark, tables_dir):
-    return _load_jokes(spark, tables_dir, "staged")
+def load_jokes_staged(spark, tables_dir, load_ts=None):
+    return _load_jokes(spark, tables_dir, "staged", load_ts)
 
 
 def render_jokes(spark, tables_dir):
@@ -285,7 +285,7 @@ def render_jokes(spark, tables_dir):
 
 
 def joke_version_history(spark, tables_dir):
-    return jokes.joke_version_history(jokes.project_jokes(read(spark, tables_dir, "joke_fetches"), JOKE_LOAD_TS))
+    return jokes.joke_version_history(project_jokes(spark, tables_dir))
 
 
 # -- schedule ----------------------------------------------------------------------------
@@ -406,11 +406,11 @@ def stream_users_mart(spark, tables_dir):
     return _user_stream(spark, tables_dir, "stream_users_mart", mart=True)["mart"].read()
 
 
-def stream_load_jokes(spark, tables_dir):
+def stream_load_jokes(spark, tables_dir, load_ts=None):
     ws = _workspace(spark, "stream_load_jokes")
     source = read_joke_stream(spark, tables_dir, glob="joke_fetches.parquet")
     jokes_table = run_joke_stream(
-        spark, source, ws, stored=read(spark, tables_dir, "jokes_every_day"), load_time=lambda _: JOKE_LOAD_TS
+        spark, source, ws, stored=read(spark, tables_dir, "jokes_every_day"), load_time=lambda _: load_ts or load_time()
     )
     return jokes_table.read().select(*JOKES_COLUMNS)
 
@@ -452,7 +452,7 @@ def backfill_missing_user_hours(spark, tables_dir):
     )
 
 
-def hourly_users_chain(spark, tables_dir):
+def hourly_chain_counts(spark, tables_dir):
     flat = users.flatten_users(read(spark, tables_dir, "user_fetches"))
     return chains.hourly_chain_counts(flat, read(spark, tables_dir, "users_registration"), read(spark, tables_dir, "users_count"))
 

@@ -126,7 +126,7 @@ QUARANTINE = T.StructType(
 )
 
 # Hourly intervals that finished loading, for sensors and resumable back-fills.
-COMPLETED_INTERVALS = T.StructType([T.StructField("logical_ts", T.TimestampNTZType())])
+COMPLETED_INTERVALS = T.StructType([T.StructField("logical_ts", T.TimestampNTZType()), T.StructField("fetches", T.LongType())])
 
 TABLE_SCHEMAS = {
     "user_fetches": USER_FETCHES,

@@ -73,14 +73,3 @@ def fetch_json(
             ).astype({"status": "Int32"})
 
     return requests.select("request_id", "url", "logical_ts").mapInPandas(fetch, FETCH_SCHEMA)
-
-
-def hourly_requests(missing_hours: DataFrame, url: str) -> DataFrame:
-    """One request row per missing logical hour (the request table of a back-fill)."""
-    from pyspark.sql import functions as F
-
-    return missing_hours.select(
-        (F.unix_micros(F.col("logical_ts").cast("timestamp")) // 3_600_000_000).alias("request_id"),
-        F.lit(url).alias("url"),
-        "logical_ts",
-    )

@@ -40,16 +40,3 @@ def land_once(incoming: DataFrame, landing: AppendTable, key: str = "request_id"
     fresh = incoming.dropDuplicates([key]).join(landed, on=key, how="left_anti")
     landing.append(fresh)
     return landing.read()
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer partitions than the cluster has cores.
-
-    Parsing bodies is the costly step of every load; a landing file written as
-    one row group would otherwise be parsed by one task. Scans that already have
-    enough splits (any large input) are returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
