@@ -121,3 +121,30 @@ def test_joke_checks_and_projection(spark):
     projected = {r.request_id: r for r in jokes.project_jokes(df, datetime(2026, 1, 1)).collect()}
     assert projected[1].id == 12 and projected[1].setup == " Why?"
     assert projected[6].setup == "" and projected[6].punchline == "It's"
+
+
+def test_only_a_whole_json_object_passes(spark):
+    # Deliberately malformed responses, made up for the test.
+    good = body(user())
+    rows = [
+        fetch_row(1, H, good + " trailing"),
+        fetch_row(2, H, good + "] x"),
+        fetch_row(3, H, f"{good}, {good}"),
+        fetch_row(4, H, f"{good}, 5] x"),
+        fetch_row(5, H, f" \n{good}\n "),
+        fetch_row(6, H, good.replace('"results"', '"results": 1, "results"', 1)),
+        fetch_row(7, H, ""),
+    ]
+    assert _reasons(spark, rows) == {1: "json", 2: "json", 3: "json", 4: "json", 5: None, 6: None, 7: "json"}
+    parsed = {r.request_id: (r.parsed, r.n_results) for r in users.parse_user_payloads(fetches(spark, rows)).collect()}
+    assert parsed == {1: (False, None), 2: (False, None), 3: (False, None), 4: (False, None), 5: (True, 1), 6: (True, 1), 7: (False, None)}
+
+
+def test_whole_numbers_are_json_integers_or_text_of_digits(spark):
+    rows = [fetch_row(i, H, body(user(registered__age=age))) for i, age in enumerate([12, "12", "+12", 12.0, "12.0", True])]
+    assert _reasons(spark, rows) == {0: None, 1: None, 2: None, 3: "bad_number", 4: "bad_number", 5: "bad_number"}
+
+
+def test_unwrapped_uuid_is_null_unless_it_is_text(spark):
+    df = fetches(spark, [fetch_row(1, H, body(user(12345), user("AB"), user(login__uuid=DROP)))] * 2)
+    assert sorted((r.position, r.login_uuid) for r in users.unwrap_all_results(df).collect()) == [(0, None), (1, "ab"), (2, None)]

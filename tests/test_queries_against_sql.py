@@ -64,6 +64,7 @@ CASES = {
     "missing_intervals": (runs.missing_intervals, _fill(schedule.MISSING_INTERVALS_SQL, **SPAN)),
     "ready_rows": (runs.ready_rows, schedule.READY_ROWS_SQL),
     "interval_completeness_daily": (runs.interval_completeness_daily, _fill(schedule.INTERVAL_COMPLETENESS_DAILY_SQL, **SPAN)),
+    "users_mart_for_ready_hours": (runs.users_mart_for_ready_hours, schedule.USERS_MART_FOR_READY_HOURS_SQL),
     "marts_for_ready_hours": (runs.marts_for_ready_hours, schedule.MARTS_FOR_READY_HOURS_SQL),
     "interval_labels": (runs.interval_labels, schedule.INTERVAL_LABELS_SQL),
     "calendar_columns": (runs.calendar_columns, schedule.CALENDAR_COLUMNS_SQL),

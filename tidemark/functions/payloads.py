@@ -1,10 +1,12 @@
 """Column expressions that parse, check and flatten landed API responses.
 
-A body is parsed once into a VARIANT (``try_parse_json``), which is strict JSON:
-truncated text, HTML error pages and other non-JSON give NULL. Every leaf is then
-read as text and cast afterwards, so a number sent as text (``"12"``) and the
-same number sent bare (``12``) give the same value, and a decimal sent as a JSON
-number keeps its exact digits before it is rounded.
+A body is parsed once into a VARIANT (``try_parse_json``): truncated text, HTML
+error pages and other non-JSON give NULL. The parser stops after the first value,
+so a body is parsed as the first element of an array whose second is the body's
+hash; text after the object either breaks the array or displaces the hash. Every
+leaf is then read as text and cast afterwards, so a number sent as text (``"12"``)
+and the same number sent bare (``12``) give the same value, and a decimal sent as
+a JSON number keeps its exact digits before it is rounded.
 
 The checks run in a fixed order and the first failure names the reject reason:
 
@@ -18,7 +20,7 @@ number fitting ``int`` or a coordinate is not a decimal number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.schemas import COORDINATE_TYPE
@@ -53,33 +55,49 @@ USER_LEAVES = {
 
 JOKE_LEAVES = ["id", "type", "setup", "punchline"]
 
+WHOLE_NUMBER_COLUMNS = ["location_street_number", "age"]
+
 PARSED = "_json"
 
 
-def parse_body(body: str | Column = "body") -> Column:
-    """Strictly parsed body as a VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+def with_parsed_body(fetches: DataFrame) -> DataFrame:
+    """Adds the parsed ``body``, which :func:`leaf_text` and the others read.
+
+    An object may repeat a key, and its last value counts; Spark refuses such
+    objects unless the session allows them, so this switches that setting on.
+    """
+    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    closed = F.concat(F.lit("["), F.col("body"), F.lit(","), F.xxhash64("body").cast("string"), F.lit("]"))
+    return fetches.withColumn(PARSED, F.try_parse_json(closed))
 
 
-def leaf_text(path: str, parsed: str = PARSED) -> Column:
+def leaf_text(path: str) -> Column:
     """Text of the JSON value at ``path``: strings as sent, numbers as their digits.
 
     NULL when the path is absent or holds JSON null.
     """
-    return F.try_variant_get(F.col(parsed), f"$.{path}", "string")
+    return F.try_variant_get(F.col(PARSED), f"$[0].{path}", "string")
+
+
+def leaf_type(path: str) -> Column:
+    """SQL type of the JSON value at ``path``: STRING, BIGINT for integers, DECIMAL(p,s) for ``12.0``."""
+    return F.schema_of_variant(F.try_variant_get(F.col(PARSED), f"$[0].{path}", "variant"))
 
 
-def is_object(parsed: str = PARSED) -> Column:
-    return F.try_variant_get(F.col(parsed), "$", "struct<>").isNotNull()
+def is_object() -> Column:
+    """Whether the whole body is one JSON object; never NULL."""
+    ends = F.try_variant_get(F.col(PARSED), "$[1]", "bigint") == F.xxhash64("body")
+    return F.coalesce(ends & F.try_variant_get(F.col(PARSED), "$[0]", "struct<>").isNotNull(), F.lit(False))
 
 
-def results_array(parsed: str = PARSED) -> Column:
+def results_array() -> Column:
     """The ``results`` envelope as an array, NULL when missing or not an array."""
-    return F.try_variant_get(F.col(parsed), "$.results", "array<variant>")
+    return F.try_variant_get(F.col(PARSED), "$[0].results", "array<variant>")
 
 
-def int_text_ok(text: Column) -> Column:
-    return text.rlike(INT_TEXT) & text.try_cast("int").isNotNull()
+def int_ok(text: Column, json_type: Column) -> Column:
+    """A JSON integer, or text of digits, that fits ``int``."""
+    return json_type.isin("STRING", "BIGINT") & text.rlike(INT_TEXT) & text.try_cast("int").isNotNull()
 
 
 def decimal_text_ok(text: Column) -> Column:
@@ -91,6 +109,7 @@ def _transport_reason() -> Column:
 
 
 LEAF_PREFIX = "_leaf_"
+TYPE_PREFIX = "_type_"
 
 
 def user_leaf(column: str) -> Column:
@@ -106,7 +125,8 @@ def with_user_leaves(df):
     conditional branches.
     """
     leaves = [leaf_text(f"results[0].{path}").alias(f"{LEAF_PREFIX}{col}") for col, path in USER_LEAVES.items()]
-    return df.select("*", *leaves, results_array().alias("_results"))
+    types = [leaf_type(f"results[0].{USER_LEAVES[col]}").alias(f"{TYPE_PREFIX}{col}") for col in WHOLE_NUMBER_COLUMNS]
+    return df.select("*", *leaves, *types, results_array().alias("_results"))
 
 
 def user_reject_reason() -> Column:
@@ -120,8 +140,8 @@ def user_reject_reason() -> Column:
         cond = user_leaf(column).isNull()
         missing = cond if missing is None else (missing | cond)
     bad_number = (
-        ~int_text_ok(user_leaf("location_street_number"))
-        | ~int_text_ok(user_leaf("age"))
+        ~int_ok(user_leaf("location_street_number"), F.col(f"{TYPE_PREFIX}location_street_number"))
+        | ~int_ok(user_leaf("age"), F.col(f"{TYPE_PREFIX}age"))
         | ~decimal_text_ok(user_leaf("location_coordinates_latitude"))
         | ~decimal_text_ok(user_leaf("location_coordinates_longitude"))
     )
@@ -129,7 +149,7 @@ def user_reject_reason() -> Column:
     return (
         F.when(_transport_reason(), F.lit("transport"))
         .when(F.col("status") != 200, F.lit("status"))
-        .when(F.col(PARSED).isNull() | ~is_object(), F.lit("json"))
+        .when(~is_object(), F.lit("json"))
         .when(results.isNull() | (F.size(results) == 0), F.lit("no_results"))
         .when(missing, F.lit("missing_field"))
         .when(~user_leaf("login_uuid").rlike(UUID_TEXT), F.lit("bad_uuid"))
@@ -146,9 +166,9 @@ def joke_reject_reason() -> Column:
     return (
         F.when(_transport_reason(), F.lit("transport"))
         .when(F.col("status") != 200, F.lit("status"))
-        .when(F.col(PARSED).isNull() | ~is_object(), F.lit("json"))
+        .when(~is_object(), F.lit("json"))
         .when(missing, F.lit("missing_field"))
-        .when(~int_text_ok(leaf_text("id")), F.lit("bad_number"))
+        .when(~int_ok(leaf_text("id"), leaf_type("id")), F.lit("bad_number"))
     )
 
 
@@ -165,7 +185,7 @@ def user_columns(logical_ts: str = "logical_ts") -> list[Column]:
             value = F.lower(user_leaf(column))
         elif column == "login_registration_ts":
             value = F.col(logical_ts)
-        elif column in ("location_street_number", "age"):
+        elif column in WHOLE_NUMBER_COLUMNS:
             value = user_leaf(column).try_cast("int")
         elif column in ("location_coordinates_latitude", "location_coordinates_longitude"):
             value = user_leaf(column).try_cast(COORDINATE_TYPE)

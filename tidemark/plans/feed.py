@@ -56,17 +56,17 @@ def late_fetches(fetches: DataFrame) -> DataFrame:
 def duplicate_landings(tables: dict[str, DataFrame], key: str = "request_id") -> DataFrame:
     """Requests landed more than once, per source table, and whether all copies are identical.
 
-    Repeated keys are found on the key column alone; only their rows are then
-    compared whole (NULL equal to NULL), with identical copies folded before the
-    shuffle, so even one key landed millions of times stays cheap.
+    Rows are compared by a hash of all their columns (NULL equal to NULL), so one
+    aggregate does it and no body is shuffled.
     """
     out = None
     for source, df in tables.items():
-        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
-        rows = df.join(repeated.select(key), on=key, how="left_semi")
-        distinct_rows = rows.groupBy(key).agg(F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("_nd"))
-        part = repeated.join(distinct_rows, on=key).select(
-            F.lit(source).alias("source"), key, "n_copies", (F.col("_nd") == 1).alias("identical")
+        row = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])), 256)
+        part = (
+            df.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("n_copies"), (F.min(row) == F.max(row)).alias("identical"))
+            .where(F.col("n_copies") > 1)
+            .select(F.lit(source).alias("source"), key, "n_copies", "identical")
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import ntz
 from tidemark.functions.messages import joke_line
-from tidemark.functions.payloads import PARSED, joke_columns, joke_reject_reason, parse_body
+from tidemark.functions.payloads import joke_columns, joke_reject_reason, with_parsed_body
 from tidemark.operators.keys import assert_unique_keys, latest_per_key
 from tidemark.operators.merge import delete_by_keys, upsert
 from tidemark.schemas import JOKES_COLUMNS, JOKES_EVERY_DAY, QUARANTINE
@@ -23,7 +23,7 @@ from tidemark.store import AppendTable, Table, Workspace
 
 
 def check_joke_fetches(fetches: DataFrame) -> DataFrame:
-    return fetches.withColumn(PARSED, parse_body("body")).withColumn("reason", joke_reject_reason())
+    return with_parsed_body(fetches).withColumn("reason", joke_reject_reason())
 
 
 def validate_joke_payloads(fetches: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def load_jokes(
     try:
         checked = checked_stage.read()
         if quarantine is not None:
-            quarantine.append(joke_rejects(checked))
+            quarantine.append_new(joke_rejects(checked), "request_id")
         latest = latest_joke_per_id(project_checked(checked, load_ts))
         batch = latest.select("id", ntz(load_ts).alias("load_ts"), "type", "setup", "punchline")
         target = target.select(*JOKES_COLUMNS)

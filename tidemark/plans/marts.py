@@ -132,8 +132,8 @@ def reload_users_count(
 ) -> DataFrame:
     """Apply manual recount requests: recount each well-formed date and upsert it.
 
-    Malformed dates are rejected by request_id: logged, and written to
-    ``rejected`` when given. A well-formed date without staging rows changes
+    Requests with malformed dates are written to ``rejected`` when given, and
+    their number is logged. A well-formed date without staging rows changes
     nothing. The count table is written once.
     """
     if stored is None:
@@ -141,10 +141,9 @@ def reload_users_count(
         stored = counts.read()
     good, bad = valid_reload_dates(requests)
     if rejected is not None:
-        rejected.write(bad.select("request_id", "requested_at", "reload_date", "requested_by"))
-    shown = [r.request_id for r in bad.select("request_id").orderBy("request_id").take(20)]
-    if shown:
-        log.warning("rejected reload requests with malformed dates: %s", shown)
+        bad = rejected.write(bad.select("request_id", "requested_at", "reload_date", "requested_by"))
+    if n_bad := bad.count():
+        log.warning("%d reload requests with malformed dates%s", n_bad, f", kept in {rejected.path}" if rejected is not None else "")
     days = good.select(F.col("reload_day").alias("registration_date"))
     return counts.write(refresh_counts(stored.select("registration_date", "cnt"), staging, days_frame(days)))
 
@@ -165,17 +164,20 @@ def touched_days(flat: DataFrame, staging_before: DataFrame) -> DataFrame:
 
     ``flat`` holds the load's valid flattened fetches (any number per user).
     """
-    new = flat.select(calendar_date("login_registration_ts").alias("registration_date")).distinct()
-    fetched_keys = flat.select("login_uuid").distinct()
-    old = (
-        staging_before.join(fetched_keys, on="login_uuid", how="left_semi")
-        .select(calendar_date("login_registration_ts").alias("registration_date"))
-        .distinct()
+    landed = flat.select("login_uuid", calendar_date("login_registration_ts").alias("new")).distinct()
+    stored = staging_before.select("login_uuid", calendar_date("login_registration_ts").alias("old"))
+    days = landed.join(stored, on="login_uuid", how="left").select(
+        F.inline(
+            F.array(
+                F.struct(F.col("new").alias("registration_date"), F.lit(True).alias("new_day"), F.lit(False).alias("old_day")),
+                F.struct(F.col("old").alias("registration_date"), F.lit(False).alias("new_day"), F.lit(True).alias("old_day")),
+            )
+        )
     )
     return (
-        new.withColumn("new_day", F.lit(True))
-        .join(old.withColumn("old_day", F.lit(True)), on="registration_date", how="full_outer")
-        .select("registration_date", F.coalesce("new_day", F.lit(False)).alias("new_day"), F.coalesce("old_day", F.lit(False)).alias("old_day"))
+        days.where(F.col("registration_date").isNotNull())
+        .groupBy("registration_date")
+        .agg(F.bool_or("new_day").alias("new_day"), F.bool_or("old_day").alias("old_day"))
     )
 
 

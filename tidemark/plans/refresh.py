@@ -21,6 +21,7 @@ from tidemark.plans.marts import refresh_counts_for_days, refresh_mart_for_days,
 from tidemark.plans.users import (
     LATEST_USERS_SQL,
     FLAT_USERS_SQL,
+    flatten_users,
     flatten_valid,
     latest_user_per_key,
     rejects,
@@ -36,10 +37,10 @@ def upsert_latest(target: DataFrame, flat: DataFrame) -> DataFrame:
     return upsert(target.select(*STAGING_COLUMNS), batch, "login_uuid")
 
 
-def upsert_window(flat: DataFrame, target: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Upsert the latest fetch per user among fetches with logical_ts in [start, end)."""
-    window = flat.where((F.col("login_registration_ts") >= ntz(start)) & (F.col("login_registration_ts") < ntz(end)))
-    return upsert_latest(target, window)
+def upsert_window(fetches: DataFrame, target: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Upsert the latest fetch per user among fetches with logical_ts in [start, end); only those are parsed."""
+    window = fetches.where((F.col("logical_ts") >= ntz(start)) & (F.col("logical_ts") < ntz(end)))
+    return upsert_latest(target, flatten_users(window))
 
 
 def load_and_refresh(
@@ -58,8 +59,8 @@ def load_and_refresh(
 
     Returns the tables after the run: ``staging``, ``touched``, and ``counts`` /
     ``mart`` when those tables are given. Touched days are written to a
-    run-scoped table before staging is replaced, so a retry after a crash still
-    knows the days users left.
+    run-scoped table before staging is replaced; a retry under the same run key
+    adds to them, as it can no longer see which days users left.
     """
     if staging_before is None:
         staging.ensure(USERS_REGISTRATION)
@@ -69,9 +70,13 @@ def load_and_refresh(
     try:
         checked = stage.read()
         if quarantine is not None:
-            quarantine.append(rejects(checked))
+            quarantine.append_new(rejects(checked), "request_id")
         flat = flatten_valid(checked)
-        touched = touched_table.write(touched_days(flat, staging_before))
+        touched = touched_days(flat, staging_before)
+        if touched_table.exists():
+            both = touched.unionByName(touched_table.read())
+            touched = both.groupBy("registration_date").agg(F.bool_or("new_day").alias("new_day"), F.bool_or("old_day").alias("old_day"))
+        touched = touched_table.write(touched)
         batch = latest_user_per_key(flat).select(*STAGING_COLUMNS)
         assert_unique_keys(batch, "login_uuid", "user batch")
         after = staging.write(upsert(staging_before.select(*STAGING_COLUMNS), batch, "login_uuid"))

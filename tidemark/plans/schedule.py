@@ -23,9 +23,10 @@ from tidemark.functions.calendar import (
     ntz,
     whole_hours_between,
 )
-from tidemark.operators.counts import days_frame, refresh_counts
+from tidemark.operators.counts import days_frame, refresh_counts, rows_on_days
 from tidemark.operators.keys import latest_per_key
-from tidemark.schemas import USERS_COUNT
+from tidemark.plans.marts import project_users_mart, replace_mart_keys
+from tidemark.schemas import USERS_COUNT, USERS_MART
 from tidemark.store import Table
 
 USERS_INGEST = "users_ingest"
@@ -105,6 +106,21 @@ def marts_for_ready_hours(
     return counts.write(refresh_counts(stored.select("registration_date", "cnt"), staging, days_frame(days)))
 
 
+def users_mart_for_ready_hours(
+    run_log: DataFrame, staging: DataFrame, mart: Table, stored: DataFrame | None = None, job: str = USERS_INGEST
+) -> DataFrame:
+    """Reload the users of the whole day of every hour whose ingest succeeded (written once).
+
+    Users of those days replace their mart rows, wherever those stood; other mart
+    rows stay, also on reloaded days.
+    """
+    if stored is None:
+        mart.ensure(USERS_MART)
+        stored = mart.read()
+    days = completed_hours(run_log, job).select(calendar_date("logical_ts").alias("registration_date"))
+    return mart.write(replace_mart_keys(stored, project_users_mart(rows_on_days(staging, days_frame(days)))))
+
+
 def label_hours(df: DataFrame, ts_col: str = "logical_ts") -> DataFrame:
     return df.select(ts_col).distinct().select(ts_col, *interval_labels(ts_col))
 
@@ -200,6 +216,17 @@ SELECT * FROM users_count WHERE registration_date NOT IN (SELECT registration_da
 UNION ALL SELECT * FROM fresh
 """
 
+USERS_MART_FOR_READY_HOURS_SQL = """
+WITH tries AS (SELECT DISTINCT * FROM run_log WHERE job = 'users_ingest'),
+latest AS (SELECT logical_ts, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY logical_ts ORDER BY try_number DESC, run_id DESC) AS rn FROM tries) WHERE rn = 1),
+batch AS (SELECT login_uuid, CAST(login_registration_ts AS DATE) AS registration_date, login_username, login_password, age, email
+          FROM users_registration
+          WHERE CAST(login_registration_ts AS DATE) IN (SELECT CAST(logical_ts AS DATE) FROM latest WHERE state = 'success'))
+SELECT * FROM users_mart m WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.login_uuid = m.login_uuid)
+UNION ALL SELECT * FROM batch
+"""
+
 INTERVAL_LABELS_SQL = """
 SELECT DISTINCT logical_ts, strftime(logical_ts, '%Y-%m-%d') AS ds,
   strftime(logical_ts, '%Y%m%d') || CAST(hour(logical_ts) AS VARCHAR) AS run_key,

@@ -4,16 +4,13 @@
   across tasks, so a day with a hot user costs no more than any other;
 * landing-lag quantiles per day: Spark's ``percentile_approx`` (a mergeable
   quantile summary) with rank error ``1 / accuracy``;
-* heavy hitters: a Misra-Gries summary of ``k`` counters per task, merged by
-  adding counters. Each task under-counts a key by at most (its rows)/(k+1), so
-  the merged estimate is below the true count by less than N/(k+1).
+* heavy hitters: Spark's ``approx_top_k`` (a mergeable frequent-items sketch).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,46 +38,19 @@ def approx_fetch_lag_quantiles(lags: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            merged = counters.add(batch["key"].value_counts(), fill_value=0)
-            if len(merged) > k:
-                # Subtract the (k+1)-th largest counter from all and keep the positive
-                # ones: the merge of two Misra-Gries summaries.
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counters = merged.astype("int64")
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values})
-        # One extra row with a NULL key carries the task's row count, so N comes
-        # from the same pass.
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [seen]})], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(keys: DataFrame, share: float, tolerance: float, key: str = "login_uuid") -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``keys``, with estimated counts.
 
     Every key with at least ``share``·N rows is returned and none with fewer than
-    (``share`` - ``tolerance``)·N; estimates are within ``tolerance``·N below the
-    true count. Memory per task is ``k = ceil(1/tolerance)`` counters plus one
-    Arrow batch. Returns ``key, est, share`` where share is est / N.
+    (``share`` - ``tolerance``)·N; estimates are within ``tolerance``·N of the true
+    count. Returns ``key, est_fetches, share`` where share is est_fetches / N.
     """
-    import math
-
-    k = math.ceil(1 / tolerance)
-    summaries = keys.select(F.col(key).cast("string").alias("key")).mapInPandas(_misra_gries(k), "key string, count long")
-    # At most (tasks x k) rows; materialised once in the checkpoint folder so the
-    # input is read a single time.
-    totals = summaries.groupBy("key").agg(F.sum("count").alias("est")).checkpoint()
-    n = totals.where(F.col("key").isNull()).select("est").first()[0] or 0
-    threshold = (share - tolerance) * n
+    least = share - tolerance / 2
+    # The sketch errs by at most 3.5 / (counters kept), well below half the tolerance.
+    top = F.expr(f"approx_top_k(`{key}`, {math.ceil(1 / least) + 1}, {math.ceil(8 / tolerance)})")
+    found = keys.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        totals.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(threshold)) & (F.col("est") > 0))
-        .select(F.col("key").alias(key), F.col("est").cast("double").alias("est_fetches"))
-        .withColumn("share", F.col("est_fetches") / F.lit(float(max(n, 1))))
+        found.select("n", F.inline("top").alias("item", "count"))
+        .where(F.col("count") >= F.col("n") * least)
+        .select(F.col("item").alias(key), F.col("count").cast("double").alias("est_fetches"), (F.col("count") / F.col("n")).alias("share"))
     )

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.payloads import (
-    PARSED,
+    is_object,
     leaf_text,
-    parse_body,
     results_array,
     user_columns,
     user_reject_reason,
+    with_parsed_body,
     with_user_leaves,
 )
 from tidemark.operators.keys import assert_unique_keys, latest_per_key
@@ -36,7 +36,7 @@ LATEST_ORDER = ["login_registration_ts", "request_id"]
 
 def check_user_fetches(fetches: DataFrame) -> DataFrame:
     """Every landed row with its parsed body (``_json``) and reject ``reason`` (NULL when valid)."""
-    parsed = with_user_leaves(fetches.withColumn(PARSED, parse_body("body")))
+    parsed = with_user_leaves(with_parsed_body(fetches))
     return parsed.withColumn("reason", user_reject_reason())
 
 
@@ -48,10 +48,8 @@ def validate_user_payloads(fetches: DataFrame) -> DataFrame:
 
 def parse_user_payloads(fetches: DataFrame) -> DataFrame:
     """Whether each body parses as a JSON object, its number of results and first UUID as sent."""
-    parsed = fetches.withColumn(PARSED, parse_body("body"))
-    is_obj = F.col(PARSED).isNotNull() & F.try_variant_get(F.col(PARSED), "$", "struct<>").isNotNull()
-    results = results_array()
-    return parsed.select(
+    is_obj, results = is_object(), results_array()
+    return with_parsed_body(fetches).select(
         "request_id",
         "logical_ts",
         "status",
@@ -108,19 +106,22 @@ def latest_user_per_key(flat: DataFrame) -> DataFrame:
 
 
 def unwrap_all_results(fetches: DataFrame) -> DataFrame:
-    """Every element of the results array of parsed 200 responses, with its position."""
-    parsed = fetches.where(F.col("status") == 200).dropDuplicates(["request_id"]).withColumn(PARSED, parse_body("body"))
-    results = results_array()
-    exploded = parsed.where(results.isNotNull()).select(
-        "request_id", "logical_ts", F.posexplode(results).alias("position", "element")
+    """Every element of the results array of parsed 200 responses, with its position.
+
+    Copies of a request are removed last, when its elements are small rows.
+    """
+    parsed = with_parsed_body(fetches.where(F.col("status") == 200))
+    exploded = parsed.where(is_object()).select(
+        "request_id", "logical_ts", F.posexplode(results_array()).alias("position", "element")
     )
+    uuid_type = F.schema_of_variant(F.try_variant_get("element", "$.login.uuid", "variant"))
     return exploded.select(
         "request_id",
         F.col("position").cast("int").alias("position"),
         "logical_ts",
-        F.lower(F.try_variant_get("element", "$.login.uuid", "string")).alias("login_uuid"),
+        F.when(uuid_type == "STRING", F.lower(F.try_variant_get("element", "$.login.uuid", "string"))).alias("login_uuid"),
         F.try_variant_get("element", "$.login.username", "string").alias("username"),
-    )
+    ).dropDuplicates(["request_id", "position"])
 
 
 def check_batch_keys(flat: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def load_users(
     try:
         checked = stage.read()
         if quarantine is not None:
-            quarantine.append(rejects(checked))
+            quarantine.append_new(rejects(checked), "request_id")
         batch = latest_user_per_key(flatten_valid(checked)).select(*STAGING_COLUMNS)
         assert_unique_keys(batch, "login_uuid", "user batch")
         return staging.write(upsert(target.select(*STAGING_COLUMNS), batch, "login_uuid"))

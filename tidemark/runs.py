@@ -93,8 +93,7 @@ def upsert_change_summary(spark, tables_dir):
 
 
 def upsert_staging(spark, tables_dir):
-    flat = users.flatten_users(read(spark, tables_dir, "user_fetches"))
-    return refresh.upsert_window(flat, read(spark, tables_dir, "users_registration"), *UPSERT_WEEK)
+    return refresh.upsert_window(read(spark, tables_dir, "user_fetches"), read(spark, tables_dir, "users_registration"), *UPSERT_WEEK)
 
 
 def moved_keys(spark, tables_dir):
@@ -318,6 +317,16 @@ def marts_for_ready_hours(spark, tables_dir):
     )
 
 
+def users_mart_for_ready_hours(spark, tables_dir):
+    ws = _workspace(spark, "users_mart_for_ready_hours")
+    return schedule.users_mart_for_ready_hours(
+        read(spark, tables_dir, "run_log"),
+        read(spark, tables_dir, "users_registration"),
+        ws.table("dm/users", USERS_MART),
+        stored=read(spark, tables_dir, "users_mart"),
+    )
+
+
 def interval_labels(spark, tables_dir):
     return schedule.label_hours(read(spark, tables_dir, "user_fetches"))
 

@@ -189,3 +189,7 @@ class AppendTable:
 
     def append(self, df: DataFrame, tag: int | None = None) -> None:
         self._parts.write(df.select(*self.schema.fieldNames()), tag=tag)
+
+    def append_new(self, df: DataFrame, key: str) -> None:
+        """Append the rows whose ``key`` is not in the table yet, so that a retried run adds nothing twice."""
+        self.append(df.join(self.read().select(key), on=key, how="left_anti"))
