@@ -76,7 +76,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     share = (F.xxhash64("doc_id") % 1_000_000 + 1_000_000) % 1_000_000 * F.col("n") < docs_per_language * 1_000_000
-    counts = labelled.join(sizes, "lang").where(share).select("text", "lang").mapInArrow(_counted, "lang string, bucket long, n long")
+    # One row a language, far less than the model below holds of each, so the texts stay where they are.
+    counts = labelled.join(F.broadcast(sizes), "lang").where(share).select("text", "lang").mapInArrow(_counted, "lang string, bucket long, n long")
     rows = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = np.array(rows.column("lang").to_pylist(), object)
     languages = sorted(set(names))
