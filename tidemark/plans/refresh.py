@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import ntz
 from tidemark.operators.counts import daily_counts, days_frame
-from tidemark.operators.keys import assert_unique_keys
 from tidemark.operators.merge import upsert
 from tidemark.plans.marts import refresh_counts_for_days, refresh_mart_for_days, touched_days
 from tidemark.plans.users import (
@@ -26,6 +25,7 @@ from tidemark.plans.users import (
     latest_user_per_key,
     rejects,
     stage_checked,
+    stage_latest,
 )
 from tidemark.schemas import STAGING_COLUMNS, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.store import AppendTable, Table, Workspace
@@ -65,10 +65,10 @@ def load_and_refresh(
     if staging_before is None:
         staging.ensure(USERS_REGISTRATION)
         staging_before = staging.read()
-    stage = stage_checked(workspace, fetches, run_key)
+    scratch = [stage_checked(workspace, fetches, run_key)]
     touched_table = workspace.table(f"tmp/touched_days_{run_key}")
     try:
-        checked = stage.read()
+        checked = scratch[0].read()
         if quarantine is not None:
             quarantine.append_new(rejects(checked), "request_id")
         flat = flatten_valid(checked)
@@ -77,9 +77,8 @@ def load_and_refresh(
             both = touched.unionByName(touched_table.read())
             touched = both.groupBy("registration_date").agg(F.bool_or("new_day").alias("new_day"), F.bool_or("old_day").alias("old_day"))
         touched = touched_table.write(touched)
-        batch = latest_user_per_key(flat).select(*STAGING_COLUMNS)
-        assert_unique_keys(batch, "login_uuid", "user batch")
-        after = staging.write(upsert(staging_before.select(*STAGING_COLUMNS), batch, "login_uuid"))
+        scratch.append(stage_latest(workspace, flat, run_key))
+        after = staging.write(upsert(staging_before.select(*STAGING_COLUMNS), scratch[1].read(), "login_uuid"))
         out = {"staging": after, "touched": touched}
         days = days_frame(touched)
         if counts is not None:
@@ -94,7 +93,8 @@ def load_and_refresh(
             out["mart"] = mart.write(refresh_mart_for_days(mart_before, after, days))
         return out
     finally:
-        stage.drop()
+        for table in scratch:
+            table.drop()
 
 
 def signups_per_day(fetches: DataFrame, workspace: Workspace, run_key: str) -> DataFrame:

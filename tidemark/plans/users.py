@@ -144,6 +144,20 @@ def stage_checked(workspace: Workspace, fetches: DataFrame, run_key: str) -> Tab
     return workspace.stage("user_fetches_checked", run_key, checked_rows(fetches))
 
 
+def stage_latest(workspace: Workspace, flat: DataFrame, run_key: str) -> Table:
+    """The load's batch, one row per user, computed once for the key check and the merge.
+
+    A batch with NULL or repeated keys is refused.
+    """
+    table = workspace.stage("users_latest", run_key, latest_user_per_key(flat).select(*STAGING_COLUMNS))
+    try:
+        assert_unique_keys(table.read(), "login_uuid", "user batch")
+    except Exception:
+        table.drop()
+        raise
+    return table
+
+
 def load_users(
     fetches: DataFrame,
     staging: Table,
@@ -163,16 +177,16 @@ def load_users(
     if target is None:
         staging.ensure(USERS_REGISTRATION)
         target = staging.read()
-    stage = stage_checked(workspace, fetches, run_key)
+    scratch = [stage_checked(workspace, fetches, run_key)]
     try:
-        checked = stage.read()
+        checked = scratch[0].read()
         if quarantine is not None:
             quarantine.append_new(rejects(checked), "request_id")
-        batch = latest_user_per_key(flatten_valid(checked)).select(*STAGING_COLUMNS)
-        assert_unique_keys(batch, "login_uuid", "user batch")
-        return staging.write(upsert(target.select(*STAGING_COLUMNS), batch, "login_uuid"))
+        scratch.append(stage_latest(workspace, flatten_valid(checked), run_key))
+        return staging.write(upsert(target.select(*STAGING_COLUMNS), scratch[1].read(), "login_uuid"))
     finally:
-        stage.drop()
+        for table in scratch:
+            table.drop()
 
 
 # ---------------------------------------------------------------------------

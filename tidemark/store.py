@@ -8,7 +8,8 @@ that dies half way leaves an uncommitted directory that nobody reads, so a
 table is always either the old state or the new one, never a mix.
 
 One writer per table is assumed (the jobs of this library serialise their own
-writes). Old snapshots are kept; they are the table's history.
+writes). A run that writes a table many times keeps its last two snapshots, so a
+reader has until the next write but one to finish.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._written: list[str] = []
 
     # -- snapshots -------------------------------------------------------
     def _snapshots(self) -> list[tuple[int, int | None, bool]]:
@@ -121,8 +123,16 @@ class Table:
         """Commit ``df`` as the table's new state and return a reader of it.
 
         The new snapshot never shares a path with any snapshot the plan of ``df``
-        may read, so a table can be rewritten from its own previous state.
+        may read, so a table can be rewritten from its own previous state. Of the
+        snapshots that this object wrote, all but the last two are deleted.
         """
+        reader = self._commit(df, tag, partition_by)
+        while len(self._written) > 2:
+            fs, old = _fs(self.spark, self._written.pop(0))
+            fs.delete(old, True)
+        return reader
+
+    def _commit(self, df: DataFrame, tag: int | None, partition_by: list[str] | None = None) -> DataFrame:
         snaps = self._snapshots()
         version = (snaps[-1][0] + 1) if snaps else 0
         target = f"{self.path}/{self._name(version, tag)}"
@@ -130,6 +140,7 @@ class Table:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._written.append(target)
         if self.schema is None:
             self.schema = df.schema
         return self.spark.read.schema(self.schema).parquet(target)
@@ -188,7 +199,7 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, df: DataFrame, tag: int | None = None) -> None:
-        self._parts.write(df.select(*self.schema.fieldNames()), tag=tag)
+        self._parts._commit(df.select(*self.schema.fieldNames()), tag)
 
     def append_new(self, df: DataFrame, key: str) -> None:
         """Append the rows whose ``key`` is not in the table yet, so that a retried run adds nothing twice."""

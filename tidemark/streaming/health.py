@@ -3,11 +3,16 @@
 Both drop re-delivered copies with Spark's streaming deduplication on
 ``request_id`` (its keys live in the checkpointed state store), so a copy, a
 replayed micro-batch or a restart never counts a request twice. There is no
-watermark: a fetch landing days late still updates its own logical hour.
+watermark: a fetch landing days late still updates its own logical hour. As the
+ids therefore only grow in number, the state store is RocksDB, which keeps them
+on disk and not in the executors' memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,23 @@ from tidemark.streaming.users import run_available
 
 HEALTH_COLUMNS = ["logical_ts", "n_fetches", "n_ok", "n_http_error", "n_transport", "n_valid"]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's own setting comes back after."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
 
 def _outcomes(stream: DataFrame) -> DataFrame:
     return (
@@ -46,14 +68,15 @@ def run_fetch_health_stream(spark: SparkSession, source: DataFrame, workspace: W
             return
         report.write(upsert(report.read(), batch.select(*HEALTH_COLUMNS), "logical_ts"), tag=batch_id)
 
-    query = (
+    stream = (
         health_counts(_outcomes(source))
         .writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", f"{workspace.root}/checkpoints/fetch_health")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = stream.start()
     query.awaitTermination()
     return report
 
@@ -72,13 +95,14 @@ def run_reject_stream(spark: SparkSession, source: DataFrame, workspace: Workspa
         .select(*QUARANTINE.fieldNames())
         .dropDuplicates(["request_id"])
     )
-    query = (
+    stream = (
         rejected.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", f"{workspace.root}/checkpoints/user_rejects")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = stream.start()
     query.awaitTermination()
     return spark.read.schema(QUARANTINE).parquet(path)
