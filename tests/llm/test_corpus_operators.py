@@ -73,7 +73,9 @@ def test_hosts_that_mostly_fail_lose_their_other_documents(spark):
     assert not kept[100] and kept[1] and kept[1000] and kept[2000] and kept[2001] and not kept[3]
 
 
-def test_near_copies_equal_all_pairs(spark, docs):
+@pytest.mark.parametrize("block", [near_copies.BLOCK_SETS, 2])
+def test_near_copies_equal_all_pairs(spark, docs, block, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SETS", block)
     texts, sets = texts_of(docs), {}
     for i, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -91,6 +93,17 @@ def test_near_copies_equal_all_pairs(spark, docs):
     assert got == {(i, len(s), top[i]) for i, s in sets.items()}
 
 
+def test_large_groups_meet_block_by_block(spark, monkeypatch):
+    """A chain of texts, each similar to the next only, and copies of one text with a changed word."""
+    monkeypatch.setattr(near_copies, "BLOCK_SETS", 8)
+    chain = [" ".join(f"c{j}" for j in range(8 * i, 8 * i + 100)) for i in range(30)]
+    copies = [" ".join(f"c{j}" if j != i else f"x{i}" for j in range(100)) for i in range(100)]
+    apart = [" ".join(f"c{j}" for j in range(40 + i, 100 + i)) + " " + " ".join(f"z{i}-{j}" for j in range(60)) for i in range(20)]
+    rows = list(enumerate(chain + copies + apart))
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_components(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == 0 for i in range(130)) and all(got[i] == i for i in range(130, 150))
+
+
 def test_tree_links_connect_what_pairs_connect():
     rng = np.random.default_rng(3)
     base = np.arange(60)

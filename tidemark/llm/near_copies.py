@@ -9,7 +9,11 @@ join once. Three steps follow:
 3. *Who is it?* In a group the sets are stored in a prefix tree, frequent shingles first, so that
    copies share long paths. Each set walks the tree and counts its overlap along shared paths once;
    subtrees whose remaining length can't reach the similarity, and those already linked to the set,
-   are skipped. Large groups are cut into blocks that meet pairwise, each meeting a task of its own.
+   are skipped.
+
+Large groups are cut into blocks, each a task of its own, with a few sets of the whole group as guests
+in every block. Near copies become one component that way. Only sets outside the group's largest
+component then meet the other blocks, as two sets inside it are connected already.
 
 No link is lost, and a group of k copies costs k links, not all its pairs.
 """
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -31,6 +35,7 @@ SHINGLE = 5
 PERCENT = 80
 BLOCK_SETS = 2000
 BLOCK_SHINGLES = 2_000_000
+GUEST_SHARE = 32  # one in so many sets of a block, taken from the whole group
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -231,6 +236,41 @@ def _meeting(percent: int):
     return run
 
 
+def _blocks(which: Column) -> Column:
+    """Into how many blocks the sets of a group for which ``which`` holds are cut."""
+    size = F.greatest(F.count_if(which) / BLOCK_SETS, F.sum(F.when(which, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES)
+    return F.ceil(size).cast("int")
+
+
+def _meet(cells: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the blocks ``left`` and ``right`` of each cell."""
+    return cells.select("part", "left", "right", "block", "doc_id", "shingles").groupBy("part", "left", "right").applyInArrow(_meeting(percent), "a long, b long")
+
+
+def _links(full: DataFrame, members: DataFrame, percent: int, staging: Staging) -> DataFrame:
+    """Links (a, b) that connect all similar sets of ``full`` (doc_id, part, shingles) within their groups."""
+    number = F.xxhash64("doc_id")
+    sizes = members.groupBy("part").agg(_blocks(F.lit(True)).alias("blocks"))
+    guest = F.pmod(F.xxhash64("doc_id", F.lit("guest")), F.col("blocks") * GUEST_SHARE) == 0
+    at = F.when(guest, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(number, F.col("blocks")).cast("int")))
+    alone = full.join(sizes, "part").withColumn("block", F.explode(at)).withColumns({"left": F.col("block"), "right": F.col("block")})
+    near = staging.save(components(staging.save(_meet(alone, percent)), staging).select(F.col("node").alias("a"), F.col("component").alias("b")))
+
+    # Of the groups with several blocks: which sets are outside the largest component?
+    large = members.join(sizes.where("blocks > 1").select("part"), "part").withColumnRenamed("first_id", "doc_id")
+    state = staging.save(large.join(near.withColumnRenamed("a", "doc_id"), "doc_id", "left").select("part", "doc_id", "n_shingles", F.coalesce("b", "doc_id").alias("component")))
+    largest = state.groupBy("part", "component").count().groupBy("part").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    known = state.join(largest, "part").withColumn("outside", F.col("component") != F.col("largest"))
+    rooms = known.groupBy("part").agg(_blocks(F.col("outside")).alias("outer"), _blocks(~F.col("outside")).alias("inner")).where("outer > 0")
+    # Outer blocks come first and meet all blocks; inner ones meet the outer ones.
+    block = F.when(F.col("outside"), F.pmod(number, F.col("outer"))).otherwise(F.col("outer") + F.pmod(number, F.col("inner"))).cast("int")
+    met = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
+    placed = known.join(rooms, "part").select("part", "doc_id", block.alias("block"), met.alias("met")).distinct()
+    pairs = full.join(placed, ["part", "doc_id"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
+    across = pairs.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    return near.union(staging.save(_meet(across, percent)))
+
+
 def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -256,15 +296,9 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PE
     groups = components(candidates.join(meets, "shingle").select(F.col("mark").alias("a"), "b"), staging)
 
     members = staging.save(classes.join(groups.withColumnRenamed("node", "mark"), "mark").select("first_id", "n_shingles", F.col("component").alias("part")))
-    sizes = members.groupBy("part").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # Both sides are large in a large corpus, so they meet by sorting at any size.
     full = docs.join(members.hint("merge").select(F.col("first_id").alias("doc_id"), "part"), "doc_id").mapInArrow(_full_sets, "doc_id long, part long, shingles array<long>")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = full.join(sizes, "part").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = placed.select("part", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "doc_id", "shingles")
-    links = staging.save(cells.groupBy("part", "left", "right").applyInArrow(_meeting(percent), "a long, b long"))
-
-    found = components(links, staging)
+    found = components(_links(staging.save(full), members, percent, staging), staging)
     first = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return sets.select("doc_id", *same).join(first, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
