@@ -136,6 +136,19 @@ def test_repeats_equal_a_plain_scan(spark, docs):
     assert {r["doc_id"]: tuple(r)[:5] for r in repeats.remove_repeats(spark, docs).collect()} == expected
 
 
+def test_repeated_rows_and_ids_keep_one_copy(spark):
+    """A repeated row is one document; different texts under one id, or without any, are documents of their own."""
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared, a, b, c, d = prose(150), prose(400), prose(130), prose(300), prose(200)
+    last = (1 << 63) - 1
+    rows = [(1, a), (1, a), (2, b + shared), (2, c), (None, d), (None, d), (None, shared + c), (None, a), (None, b), (last, d + b), (3, c)]
+    kept: dict[tuple[int | None, int], list[str]] = {}
+    for r in repeats.remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        kept.setdefault((r["doc_id"], r["n_bytes"]), []).append(bytes(r["kept"]).decode())
+    assert kept == {(1, 400): [a, a], (2, 280): [b + shared], (2, 300): [c], (3, 300): [""], (last, 330): [d], (None, 200): ["", ""], (None, 450): [""], (None, 400): [""], (None, 130): [""]}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoders_equal_the_tokenizer(name):
     plain = Tokenizer.from_file(tokenizer_path(name))

@@ -29,7 +29,8 @@ PLACE_BITS = 24
 LARGEST = (1 << PLACE_BITS) - LENGTH
 GROUP_ROWS = 40_000
 SORTED_STRINGS = 1_500_000
-LAST = (1 << 63) - 1
+# A document's place in the corpus: its id and a negative hash; without id two hashes, the second not negative.
+KEY = ["key", "mark"]
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -70,9 +71,8 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 offsets = texts.offsets if len(texts.data) <= LARGEST else np.array([0, len(data)])
                 gram, start, count = anchors(data, offsets)
                 row = np.searchsorted(offsets, start, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), batch.column("key").take(pa.array(texts.first + row)), pa.array((start - offsets[row] + begin) * 128 + count)], ["anchor", "key", "strings"]
-                )
+                keys = [batch.column(c).take(pa.array(texts.first + row)) for c in KEY]
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), *keys, pa.array((start - offsets[row] + begin) * 128 + count)], ["anchor", *KEY, "strings"])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +85,13 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
-        for key, packed, places in zip(batch.column("key"), batch.column("text"), batch.column("places"), strict=True):
+        for key, mark, packed, places in zip(*(batch.column(c) for c in (*KEY, "text", "places")), strict=True):
             text = unpack.decompress(packed.as_py())
             anchor, strings = places.values.field("anchor"), places.values.field("strings")
             starts, counts = np.divmod(strings.to_numpy(), 128)
             cuts = [text[a : a + n + LENGTH - 1] for a, n in zip(starts.tolist(), counts.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([anchor, pa.array([key.as_py()] * len(cuts), pa.int64()), pa.array(starts), pa.array(cuts, pa.binary())], ["anchor", "key", "start", "bytes"])
+            keys = [pa.array([k.as_py()] * len(cuts), pa.int64()) for k in (key, mark)]
+            yield pa.RecordBatch.from_arrays([anchor, *keys, pa.array(starts), pa.array(cuts, pa.binary())], ["anchor", *KEY, "start", "bytes"])
 
 
 def sort_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +122,15 @@ def sort_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> tupl
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """Byte ranges (key, start, end) of strings that an earlier place has too."""
+    """Byte ranges (key, mark, start, end) of strings that an earlier place has too."""
     table = table.combine_chunks()
     texts = table.column("bytes").combine_chunks().cast(pa.large_binary())
-    anchor, key, place = (table.column(c).to_numpy() for c in ("anchor", "key", "start"))
+    anchor, key, mark, place = (table.column(c).to_numpy() for c in ("anchor", *KEY, "start"))
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)
     count = np.diff(ends) - LENGTH + 1
     age = np.empty(len(key), np.int64)
-    age[np.lexsort((place, key))] = np.arange(len(key))
+    age[np.lexsort((place, mark, key, mark >= 0))] = np.arange(len(key))
     # Equal strings begin alike, so an anchor with very many strings is sorted part by part.
     parts = int(count.sum()) // SORTED_STRINGS + 1
     dealt: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(parts)]
@@ -154,7 +155,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     begin = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
     last = np.append(begin[1:], len(hit))[: len(begin)] - 1
     at = place[row[begin]] + step[begin]
-    return pa.table({"key": key[row[begin]], "start": at, "end": at + last - begin + LENGTH})
+    return pa.table({"key": key[row[begin]], "mark": mark[row[begin]], "start": at, "end": at + last - begin + LENGTH})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,25 +186,29 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     their hashes decides. Null texts are empty.
     """
     staging = Staging(spark, "repeats")
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    # A document's place in the corpus is its key; equal texts after the first are copies as a whole.
-    marks = staging.save(docs.select("doc_id", F.md5("text").alias("mark"), F.octet_length("text").alias("size")).distinct())
-    first = marks.groupBy("mark").agg(F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first"))
-    copies = staging.save(marks.join(first, "mark").where((F.coalesce("doc_id", F.lit(LAST)) > F.col("first")) & (F.col("size") >= LENGTH)).select(F.coalesce("doc_id", F.lit(LAST)).alias("key"), F.lit(True).alias("copy"), "mark"))
-    keyed = docs.withColumn("key", F.coalesce("doc_id", F.lit(LAST)))
-
-    near = Window.partitionBy("anchor").orderBy("anchor")
-    found = keyed.select("key", "text").mapInArrow(_anchored, "anchor long, key long, strings long")
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("hash", F.md5("text"))
+    half = lambda at: F.conv(F.substring("hash", at, 15), 16, 10).cast("long")
+    keyed = docs.withColumn("key", F.coalesce("doc_id", half(16))).withColumn("mark", F.when(F.col("doc_id").isNull(), half(1)).otherwise(F.bitwise_not(half(1))))
+    # Equal texts after the first are copies as a whole. Their marks differ only between those with and without id.
+    marks = staging.save(keyed.select(*KEY, "hash", F.octet_length("text").alias("size")).distinct())
+    first = marks.groupBy("hash").agg(F.min(F.struct("mark", "key")).alias("first"))
+    copies = staging.save(marks.join(first, "hash").where((F.struct("mark", "key") > F.col("first")) & (F.col("size") >= LENGTH)).select(*KEY, F.lit(True).alias("copy")))
+
+    near = Window.partitionBy("anchor").orderBy(*KEY, "strings")
+    found = keyed.select(*KEY, "text").mapInArrow(_anchored, "anchor long, key long, mark long, strings long")
     twice = F.lag("key").over(near).isNotNull() | F.lead("key").over(near).isNotNull()
-    shared = found.withColumn("twice", twice).where("twice").drop("twice").join(copies.select("key").distinct(), "key", "left_anti")
-    by_doc = staging.save(shared.groupBy("key").agg(F.collect_list(F.struct("anchor", "strings")).alias("places")))
-
-    packed = keyed.select("doc_id", "key", F.md5("text").alias("mark"), "text").mapInArrow(_packed, "doc_id long, key long, mark string, text binary")
-    around = packed.select("key", "text").join(by_doc.hint("merge"), "key").mapInArrow(_around, "anchor long, key long, start long, bytes binary")
+    # A row that the table repeats is searched once.
+    place = F.struct(*KEY, "strings")
+    shared = found.withColumn("twice", twice & ~F.lag(place).over(near).eqNullSafe(place)).where("twice").drop("twice").join(copies.select(*KEY), KEY, "left_anti")
+    by_doc = staging.save(shared.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "strings")).alias("places")))
+
+    packed = keyed.select("doc_id", *KEY, "text").mapInArrow(_packed, "doc_id long, key long, mark long, text binary")
+    once = packed.select(*KEY, "text", F.lag("key").over(Window.partitionBy(*KEY).orderBy(*KEY)).isNull().alias("once")).where("once").drop("once")
+    around = once.join(by_doc.hint("merge"), KEY).select(*KEY, "text", "places").mapInArrow(_around, "anchor long, key long, mark long, start long, bytes binary")
     groups = max(1, (by_doc.agg(F.sum(F.size("places"))).first()[0] or 0) // GROUP_ROWS)
-    ranges = around.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(_repeated, "key long, start long, end long")
-    removed = staging.save(ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    judged = packed.join(removed.hint("merge"), "key", "left").join(copies, ["key", "mark"], "left")
+    ranges = around.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(_repeated, "key long, mark long, start long, end long")
+    removed = staging.save(ranges.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    judged = packed.join(removed.hint("merge"), KEY, "left").join(copies, KEY, "left")
     return judged.select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
