@@ -251,6 +251,15 @@ def test_surrogates_keep_identity_and_shape(spark):
     assert new[0].split()[2] in surrogates.GIVEN["latin", "f"]
 
 
+def test_secrets_of_any_characters_are_replaced(spark):
+    # The secrets and addresses are made up for the test.
+    texts = ["password = ________", "token = приветмир", *(f"{c}@{d}.example" for c in "abcdefghijklmnopqrstuvwxyz" for d in "abcdefghijklmnopqrstuvwxyz")]
+    rows = surrogates.pseudonymise(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"key").collect()
+    new = {r["doc_id"]: r["text"] for r in rows}
+    assert new[0].startswith("password = ") and new[1].startswith("token = ") and not set(new[1][8:]) & set("приветмир")
+    assert len(set(new.values())) == len(texts) and not set(new.values()) & set(texts)
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     values = spark.createDataFrame([("ip", f"9.9.{i // 250}.{i % 250}") for i in range(9000)], "kind string, value string")
     again = {(r["kind"], r["value"]): r["attempt"] for r in surrogates._collisions(values, b"k", surrogates.Staging(spark, "t")).collect()}

@@ -49,6 +49,8 @@ PATTERNS = [
     ("card", "", re.compile(r"(?<![\w.-])(?P<it>\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7})(?![\w-])")),
     ("name", " ", re.compile(rf"\b(?:(?P<title>{'|'.join(_TITLE)})\.? (?P<titled>{_NAME}(?: {_NAME})?)|(?P<full>(?:{'|'.join(_GENDER)}) {_NAME}))")),
 ]
+# What stands for the signs in a secret; none of them ends a quoted value.
+SIGNS = "-_+/!#$%&*.:?@^~"
 _DIGIT = re.compile(r"\d")
 _LONG_NUMBER = re.compile(r"\d\d")
 
@@ -90,26 +92,34 @@ class _Draw:
     """Numbers that follow from the key, the kind, the value and the attempt."""
 
     def __init__(self, key: bytes, kind: str, value: str, attempt: int):
-        data = hmac.new(key, f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha512).digest()
-        self.left = int.from_bytes(hashlib.shake_256(data).digest(max(64, 2 * len(value))))
+        self.data = hmac.new(key, f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha512).digest()
+        self.left = 0
 
     def below(self, n: int) -> int:
+        if self.left < 1 << 64:
+            self.data = hashlib.sha512(self.data).digest()
+            self.left = int.from_bytes(self.data)
         self.left, out = divmod(self.left, n)
         return out
 
-    def like(self, text: str) -> str:
-        """Letters for letters and digits for digits; hexadecimal text stays so."""
+    def like(self, text: str, signs: str = "") -> str:
+        """Letters for letters and digits for digits; hexadecimal text stays so. Signs stay, unless there are ``signs`` to draw from."""
         small = "abcdef" if re.fullmatch(r"[0-9a-f]{8,}", text) else "abcdefghijklmnopqrstuvwxyz"
         kinds = [("0", "9", "0123456789"), ("a", "z", small), ("A", "Z", small.upper())]
-        return "".join(next((s[self.below(len(s))] for a, b, s in kinds if a <= c <= b), c) for c in text)
+        drawn = []
+        for c in text:
+            choice = next((s for a, b, s in kinds if a <= c <= b), small if c.isalnum() else signs)
+            drawn.append(choice[self.below(len(choice))] if choice else c)
+        return "".join(drawn)
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The stand-in for a value as ``_entities`` gives it."""
     draw = _Draw(key, kind, value, attempt)
+    longer = "a" * attempt  # so that values too short for enough stand-ins get new ones
     if kind == "email":
         name, _, host = value.partition("@")
-        return f"{draw.like(name)}@{draw.like(host.rpartition('.')[0])}.example"
+        return f"{draw.like(name + longer)}@{draw.like(host.rpartition('.')[0])}.example"
     if kind == "key":
         return "AKIA" + "".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"[draw.below(32)] for _ in value[4:])
     if kind == "ip":
@@ -126,7 +136,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         gender = gender or "m"
         family = "".join(SYLLABLES[script][draw.below(30)] for _ in range(3 + attempt)) + ENDINGS[script, gender]
         return " ".join([*([GIVEN[script, gender][draw.below(len(GIVEN[script, gender]))]] if len(words) > 1 else []), family.capitalize()])
-    return draw.like(value)
+    return draw.like(value + longer, SIGNS)
 
 
 def _written(kind: str, stand_in: str, original: str) -> str:
