@@ -260,6 +260,27 @@ def test_secrets_of_any_characters_are_replaced(spark):
     assert len(set(new.values())) == len(texts) and not set(new.values()) & set(texts)
 
 
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [  # All of these are made up for the test.
+        ('{"user": "ann", "password": "hunter22", "age": 3}', "hunter22"),
+        ('{"password":"hunter22","age":3}', "hunter22"),
+        ("api_key: 8c1f-Zq/77\nnext: value", "8c1f-Zq/77"),
+        ('password="p@ssw0rd!"', "p@ssw0rd!"),
+        ("password = 'two words \\' more'", "two words \\' more"),
+        ("use password=Tr0ub4dor&3, then go on", "Tr0ub4dor&3"),
+        ('password="neverclosed', "neverclosed"),
+        ('{"link":"/a?token=abc123def","b":"other"}', "abc123def"),
+        ("'secret' => 'open sesame'", "open sesame"),
+        ('{"pwd":"abc","user":"somebody"}', ""),
+        ("Token::Parse(secret == otherwise)", ""),
+    ],
+)
+def test_secrets_are_found_whole(text, secret):
+    assert [text[a:b] for a, b, kind, _ in surrogates._entities(text) if kind == "secret"] == [secret] * bool(secret)
+    assert not secret or secret not in surrogates.replace_entities(text, b"key", {})[0]
+
+
 def test_colliding_surrogates_draw_again(spark, monkeypatch):
     values = spark.createDataFrame([("ip", f"9.9.{i // 250}.{i % 250}") for i in range(9000)], "kind string, value string")
     again = {(r["kind"], r["value"]): r["attempt"] for r in surrogates._collisions(values, b"k", surrogates.Staging(spark, "t")).collect()}

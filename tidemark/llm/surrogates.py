@@ -39,11 +39,21 @@ ENDINGS = {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "ва",
 _GENDER = {name: kind for kind, names in GIVEN.items() for name in names}
 _TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[^\W\d_a-zа-яßà-öø-ÿ][\w'-]+"
+# Words that say that a secret follows, after "=", ":", ":=" or "=>".
+SECRETS = "password passwd pwd secret token api_key api-key apikey".split()
+# A quoted secret goes up to its closing quote; any other up to the next blank, less the signs that close a sentence, a
+# bracket or a string around it.
+_QUOTED = r"(?:\\.|(?!(?P=quote))[^\\\n])"
+_BARE = r"""(?:(?!["'][,;:)\]}>]|</)\S)"""
+_SECRET = (
+    rf"""(?i:{"|".join(SECRETS)})["']?\s*(?:=>?(?!=)\s*|:=?(?!:)[ \t]*)"""
+    rf"""(?>(?P<quote>["'])(?={_QUOTED}*(?P=quote))|["']?)(?P<it>(?(quote){_QUOTED}{{6,}}|{_BARE}{{6,}}(?<![,;.)\]}}>"'])))"""
+)
 # Kind, a text that must be there for the pattern to be tried, and the pattern; the group "it" is replaced.
 PATTERNS = [
     ("email", "@", re.compile(r"(?P<it>[A-Za-z0-9][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")),
     ("key", "AKIA", re.compile(r"\b(?P<it>AKIA[0-9A-Z]{16})\b")),
-    ("secret", "=", re.compile(r"""(?i:password|passwd|pwd|secret|token|api_?key)["']?\s*=\s*["']?(?P<it>[\w+/-]{6,})""")),
+    ("secret", "", re.compile(_SECRET)),
     ("ip", ".", re.compile(r"(?<![\d.])(?P<it>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)")),
     ("phone", "", re.compile(r"(?<![\w+])(?P<it>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)")),
     ("card", "", re.compile(r"(?<![\w.-])(?P<it>\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7})(?![\w-])")),
@@ -58,9 +68,10 @@ _LONG_NUMBER = re.compile(r"\d\d")
 def _entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) without overlaps; a value is the same however it is written."""
     found: list[tuple[int, int, str, str]] = []
-    numbers = _LONG_NUMBER.search(text)
+    numbers, lower = _LONG_NUMBER.search(text), text.lower()
+    secret = any(word in lower for word in SECRETS)
     for kind, sign, pattern in PATTERNS:
-        if sign not in text or not numbers and kind in ("ip", "phone", "card"):
+        if sign not in text or not numbers and kind in ("ip", "phone", "card") or not secret and kind == "secret":
             continue
         for m in pattern.finditer(text):
             if kind == "name":
