@@ -239,6 +239,24 @@ def test_license_notices_are_found_at_their_places(spark):
     assert max(r["doc_id"] for r in rows) < len(licenses.NOTICES)
 
 
+def test_licenses_are_told_apart_by_text_header_and_wording(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    asked = [
+        ("MIT", "Licensed under the MIT License"),
+        ("MIT", "This tool is available under the terms of the MIT license."),
+        ("GPL-2.0", header.format("General", 2)),
+        ("GPL-3.0", header.format("General", 3)),
+        ("LGPL-3.0", header.format("Lesser General", 3)),
+        ("AGPL-3.0", header.format("Affero General", 3)),
+        ("GPL-2.0", "You may use it under the GPLv2."),
+        ("CC-BY-SA-4.0", licenses.NOTICES["CC-BY-SA-4.0"]),
+    ]
+    asked += [(name, "Copyright the authors of this program\n" + text) for name, text in licenses.known_notices() if len(text) > 500]
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "AGPL-3.0", "GPL-3.0"} <= {name for name, _ in asked[8:]}
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(asked)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == [(i, name) for i, (name, _) in enumerate(asked)]
+
+
 def test_surrogates_keep_identity_and_shape(spark):
     # Every person, number and secret here is made up for the test.
     texts = ["Call Mrs Anna Schmidt, +1 (988) 555-2485.", "+1 988 555 2485 or ann@mail.example.com; 4111 1111 1111 1111", "password=b7db7aa4a5fcc78305", "Version 2.0 of 1999, chapter 12", None]
