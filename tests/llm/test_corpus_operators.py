@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import decontamination, fixity, languages, licenses, near_copies, packing, quality, repeats, surrogates, token_files
 from tidemark.llm.tokens import encoder, tokenizer_path
 from tidemark.llm.words import slices
@@ -104,6 +105,17 @@ def test_large_groups_meet_block_by_block(spark, monkeypatch):
     assert all(got[i] == 0 for i in range(130)) and all(got[i] == i for i in range(130, 150))
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Also where a row is repeated or copies have no id."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(5, a), (5, a), (7, a), (None, a), (None, b), (None, b), (None, b + " more"), (8, c), (None, c), (9, d), (10, None), (10, None), (None, None)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    unnamed = [r["text"] for r in kept if r["doc_id"] is None and r["text"]]
+    assert len(unnamed) == 1 and unnamed[0].startswith(b)
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept if r["doc_id"]) == [(5, a), (8, c), (9, d), (10, "")]
+    assert len(kept) == 6
+
+
 def test_tree_links_connect_what_pairs_connect():
     rng = np.random.default_rng(3)
     base = np.arange(60)
