@@ -82,6 +82,9 @@ CASES = {
     "stream_load_jokes": (partial(runs.stream_load_jokes, load_ts=LOAD_TS), _fill(jokes.LOAD_JOKES_SQL, **LOAD)),
     "stream_fetch_health": (runs.stream_fetch_health, feed.FETCH_HEALTH_HOURLY_SQL),
     "stream_user_rejects": (runs.stream_user_rejects, feed.USER_REJECTS_SQL),
+    "backfill_missing_user_hours": (runs.backfill_missing_user_hours, _fill(chains.BACKFILL_MISSING_USER_HOURS_SQL, **SPAN)),
+    "backfill_hours_and_marts": (runs.backfill_hours_and_marts, _fill(chains.BACKFILL_HOURS_AND_MARTS_SQL, **SPAN)),
+    "hourly_chain_tables": (runs.hourly_chain_tables, chains.HOURLY_CHAIN_MART_SQL),
     "hourly_chain_counts": (runs.hourly_chain_counts, chains.HOURLY_USERS_CHAIN_SQL),
     "run_one_interval": (runs.run_one_interval, _fill(chains.RUN_ONE_INTERVAL_SQL, hour=runs.ONE_HOUR.isoformat(sep=" "))),
 }
@@ -111,6 +114,10 @@ ODD_CASES = [
     "stale_count_audit",
     "mart_drift_audit",
     "fetch_health_hourly",
+    "rejects_by_reason_daily",
+    "backfill_hours_and_marts",
+    "hourly_chain_tables",
+    "run_one_interval",
 ]
 
 
@@ -122,11 +129,6 @@ def test_query_matches_sql_on_odd_rows(spark, name):
     assert_same_rows(job(spark, folder), sql, folder)
 
 
-@pytest.mark.parametrize("name", ["catch_up_in_chunks", "backfill_missing_user_hours"])
-def test_chunked_loads_match_sql(spark, name):
+def test_chunked_loads_match_sql(spark):
     folder = data_dir("sf0.001")
-    if name == "catch_up_in_chunks":
-        assert_same_rows(runs.catch_up_in_chunks(spark, folder), users.LOAD_USERS_STAGING_SQL, folder)
-    else:
-        sql = _fill(chains.BACKFILL_MISSING_USER_HOURS_SQL, **SPAN)
-        assert_same_rows(runs.backfill_missing_user_hours(spark, folder), sql, folder)
+    assert_same_rows(runs.catch_up_in_chunks(spark, folder), users.LOAD_USERS_STAGING_SQL, folder)

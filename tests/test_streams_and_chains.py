@@ -16,6 +16,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_rows
 from tidemark import runs
 from tidemark.functions.calendar import interval_labels
 from tidemark.plans import chains, refresh, users
+from tidemark.plans.staging import versioned_staging
 from tidemark.schemas import STAGING_COLUMNS, USER_FETCHES
 from tidemark.store import Workspace
 from tidemark.streaming.users import UserStreamSink, read_landing_stream, run_user_stream
@@ -80,14 +81,13 @@ def test_chunked_catch_up_resumes_after_a_stop(spark, scratch):
     stored = spark.read.parquet(f"{folder}/users_registration.parquet")
     ws = Workspace(spark, f"{scratch}/ws")
     flat_table = chains.stage_flat_by_day(ws, fetches, "r1")
-    staging = ws.table("stg/users_registration")
-    staging.write(stored.select(*STAGING_COLUMNS))
+    staging = versioned_staging(ws, stored)
     # First run stops after the chunks up to 2025-12-10.
     early = flat_table.read().where(F.col("logical_date") <= F.lit("2025-12-10").cast("date"))
     progress = chains.chunk_progress(ws, "r1")
     chains.load_in_chunks(early, staging, progress, timedelta(days=1))
-    done = chains.finished_chunks(ws, "r1")
-    assert max(done) <= datetime(2025, 12, 10)
+    done = chains.finished_hours(ws, "r1")
+    assert datetime(2025, 12, 9) < max(done) < datetime(2025, 12, 11)
     out = chains.load_in_chunks(flat_table.read(), staging, progress, timedelta(days=1))
     assert_same_rows(out.select(*STAGING_COLUMNS), users.LOAD_USERS_STAGING_SQL, folder)
 
@@ -160,15 +160,14 @@ def test_earlier_and_newly_landed_hours_are_loaded_later(spark, scratch):
         landed = landed_fetches(spark, [rows[i] for i in upto])
         staging = chains.catch_up(landed, ws, "r1", timedelta(hours=1))
         assert staging.count() == len(upto)
-    assert chains.finished_chunks(ws, "r1") == [first, second]
+    assert chains.finished_hours(ws, "r1") == [first, second]
 
 
 def test_a_stop_before_the_marts_repeats_the_hour(spark, scratch):
     ws = Workspace(spark, f"{scratch}/ws")
     hour = datetime(2025, 12, 2, 5)
     flat = chains.stage_flat_by_day(ws, landed_fetches(spark, [fetch_row(1, hour, body(user("00000001-0000-4000-8000-000000000000")))]), "r1").read()
-    staging, progress, seen = ws.table("stg/users_registration"), chains.chunk_progress(ws, "r1"), []
-    staging.write(flat.select(*STAGING_COLUMNS).limit(0))
+    staging, progress, seen = versioned_staging(ws), chains.chunk_progress(ws, "r1"), []
 
     def stops(start, after):
         raise InterruptedError
@@ -176,7 +175,7 @@ def test_a_stop_before_the_marts_repeats_the_hour(spark, scratch):
     with pytest.raises(InterruptedError):
         chains.load_in_chunks(flat, staging, progress, timedelta(hours=1), after_chunk=stops)
     chains.load_in_chunks(flat, staging, progress, timedelta(hours=1), after_chunk=lambda start, after: seen.append(after.count()))
-    assert seen == [1] and chains.finished_chunks(ws, "r1") == [hour]
+    assert seen == [1] and chains.finished_hours(ws, "r1") == [hour]
 
 
 def test_interval_labels_are_the_stored_digits_in_any_zone(spark):

@@ -59,12 +59,12 @@ def upsert_newer(
     version: list[str],
     applied: str,
 ) -> DataFrame:
-    """Upsert where, per key, the row with the greatest ``version`` wins.
+    """Upsert where, per key, the row with the greatest ``version`` wins; ``source`` may hold several rows per key.
 
     Rows whose ``applied`` column is NULL (rows stored before versions were
     tracked) rank below every versioned row, whatever their version columns say;
     on a tie the source wins, so replaying a batch changes nothing. One shuffle by
-    key with a partial aggregate; both inputs must have the same columns.
+    key with a partial aggregate; ``source`` needs the columns of ``target``.
     """
     keys = _key_list(keys)
     cols = target.columns

@@ -73,12 +73,13 @@ def duplicate_landings(tables: dict[str, DataFrame], key: str = "request_id") ->
 
 
 def rejects_by_reason_daily(fetches: DataFrame) -> DataFrame:
-    rejected = (
-        check_user_fetches(fetches)
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "logical_ts", "reason")
-        .dropDuplicates(["request_id"])
-    )
+    """Rejected requests per day and reason.
+
+    Copies go first: a filter right on the reason would be computed apart from it,
+    and parse every body again for each part of the checks.
+    """
+    checked = check_user_fetches(fetches).select("request_id", "logical_ts", "reason").dropDuplicates(["request_id"])
+    rejected = checked.where(F.col("reason").isNotNull())
     return rejected.groupBy(calendar_date("logical_ts").alias("run_date"), "reason").agg(
         F.count(F.lit(1)).alias("n_rejects")
     )

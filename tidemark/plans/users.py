@@ -111,9 +111,9 @@ def unwrap_all_results(fetches: DataFrame) -> DataFrame:
     Copies of a request are removed last, when its elements are small rows.
     """
     parsed = with_parsed_body(fetches.where(F.col("status") == 200))
-    exploded = parsed.where(is_object()).select(
-        "request_id", "logical_ts", F.posexplode(results_array()).alias("position", "element")
-    )
+    # Outer, and filtered afterwards: a filter on the array itself would parse every body again.
+    elements = F.posexplode_outer(F.when(is_object(), results_array())).alias("position", "element")
+    exploded = parsed.select("request_id", "logical_ts", elements).where("position is not null")
     uuid_type = F.schema_of_variant(F.try_variant_get("element", "$.login.uuid", "variant"))
     return exploded.select(
         "request_id",

@@ -452,15 +452,39 @@ def serial_replay_users(spark, tables_dir):
     )
 
 
-def backfill_missing_user_hours(spark, tables_dir):
-    ws = _workspace(spark, "backfill_missing_user_hours")
-    missing = schedule.missing_intervals(spark, read(spark, tables_dir, "run_log"), FEED_START, FEED_END)
+def serial_replay_users_by_day(spark, tables_dir):
+    """The hour-by-hour replay, saved once per day: later fetches win, so a day's hours can share one write."""
+    ws = _workspace(spark, "serial_replay_users_by_day")
     return chains.catch_up(
-        read(spark, tables_dir, "user_fetches"), ws, _run_key(), timedelta(hours=1),
-        stored=read(spark, tables_dir, "users_registration"), only=missing,
+        read(spark, tables_dir, "user_fetches"), ws, _run_key(), timedelta(days=1),
+        stored=read(spark, tables_dir, "users_registration"),
+    )
+
+
+def _backfill(spark, tables_dir, job, with_marts):
+    return chains.backfill_hours(
+        read(spark, tables_dir, "user_fetches"), missing_intervals(spark, tables_dir), _workspace(spark, job), _run_key(),
+        read(spark, tables_dir, "users_registration"), read(spark, tables_dir, "users_count"), read(spark, tables_dir, "users_mart"),
+        with_marts,
     )
 
 
+def backfill_missing_user_hours(spark, tables_dir):
+    return _backfill(spark, tables_dir, "backfill_missing_user_hours", with_marts=False)["staging"]
+
+
+def backfill_hours_and_marts(spark, tables_dir):
+    return _backfill(spark, tables_dir, "backfill_hours_and_marts", with_marts=True)["counts"]
+
+
+def hourly_chain_tables(spark, tables_dir):
+    """The per-user mart after the scheduled chain ran over the whole feed; writes staging and both marts."""
+    return chains.run_chain(
+        read(spark, tables_dir, "user_fetches"), _workspace(spark, "hourly_chain_tables"), _run_key(),
+        read(spark, tables_dir, "users_registration"), read(spark, tables_dir, "users_count"), read(spark, tables_dir, "users_mart"),
+    )["mart"]
+
+
 def hourly_chain_counts(spark, tables_dir):
     flat = users.flatten_users(read(spark, tables_dir, "user_fetches"))
     return chains.hourly_chain_counts(flat, read(spark, tables_dir, "users_registration"), read(spark, tables_dir, "users_count"))

@@ -16,12 +16,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SNAPSHOT = re.compile(r"^v(\d{12})(?:_b(\d+))?$")
+# A snapshot of some parts only (see KeyedTable) ends in _parts.
+_SNAPSHOT = re.compile(r"^v(\d{12})(?:_b(\d+))?(?:_parts)?$")
+# Enough for tables of some GB. Spark lists up to 32 folders without a job of its own.
+PARTS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -152,6 +157,94 @@ class Table:
             fs.delete(root, True)
 
 
+class KeyedTable(Table):
+    """A table split by a hash of its key, so that a merge reads and writes only the parts its batch lies in.
+
+    A merge commits one snapshot with the new state of those parts; of every part
+    the newest committed state counts. Choose ``parts`` so that one part is a few
+    files; it must stay the same for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, parts: int = PARTS):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.parts = parts
+        self._replaced: list[str] = []
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def part_paths(self) -> dict[int, str]:
+        """The folder with the newest committed state of each part that has rows."""
+        fs, _ = _fs(self.spark, self.path)
+        committed = self._committed_names(fs)
+        by_snapshot: dict[str, list[str]] = {name: [] for name in committed}
+        for st in fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v*/part=*")) or []:
+            snapshot = st.getPath().getParent().getName()
+            if snapshot in committed:
+                by_snapshot[snapshot].append(st.getPath().getName())
+        found: dict[int, str] = {}
+        for name in sorted(by_snapshot):
+            if not name.endswith("_parts"):
+                found = {}
+            found |= {int(part.removeprefix("part=")): f"{self.path}/{name}/{part}" for part in by_snapshot[name]}
+        return found
+
+    def _read(self, paths: dict[int, str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(path for _, path in sorted(paths.items())))
+
+    def read(self, parts: list[int] | None = None) -> DataFrame:
+        """The table, or just the given parts of it."""
+        if not self.exists():
+            raise FileNotFoundError(f"table {self.path} has no committed snapshot")
+        return self._read({part: path for part, path in self.part_paths().items() if parts is None or part in parts})
+
+    def parts_of(self, batch: DataFrame) -> list[int]:
+        """The parts that hold the keys of ``batch``."""
+        return [r.part for r in batch.select(self._part().alias("part")).distinct().collect()]
+
+    def write(self, df: DataFrame, tag: int | None = None) -> DataFrame:
+        """Commit ``df`` as the whole table."""
+        return self._commit_parts(df, tag, "", self.part_paths())
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], tag: int | None = None) -> DataFrame:
+        """Commit ``combine(stored, batch)`` for the parts that hold the batch's keys; the other parts stay as they are.
+
+        ``combine`` may add and replace rows; it must not delete keys, as a part
+        without rows would leave nothing to replace its old state. Only the
+        numbers of the touched parts reach the driver.
+        """
+        touched, before = set(self.parts_of(batch)), self.part_paths()
+        stored = self._read({part: path for part, path in before.items() if part in touched})
+        return self._commit_parts(combine(stored, batch), tag, "_parts", before)
+
+    def _commit_parts(self, df: DataFrame, tag: int | None, suffix: str, before: dict[int, str]) -> DataFrame:
+        snaps = self._snapshots()
+        name = self._name(snaps[-1][0] + 1 if snaps else 0, tag) + suffix
+        # Rebalancing splits large parts over several tasks and files.
+        rows = df.select(*self.schema.fieldNames()).withColumn("part", self._part()).hint("rebalance", "part")
+        rows.write.mode("errorifexists").partitionBy("part").parquet(f"{self.path}/{name}")
+        self._written.append(f"{self.path}/{name}")
+        now = self.part_paths()
+        self._clean(before, now)
+        return self._read(now)
+
+    def _clean(self, before: dict[int, str], now: dict[int, str]) -> None:
+        """Delete what this object wrote and the write before the last one replaced."""
+        fs, _ = _fs(self.spark, self.path)
+        at = self.spark._jvm.org.apache.hadoop.fs.Path
+        for path in self._replaced:
+            fs.delete(at(path), True)
+        written = set(self._written)
+        self._replaced = [path for part, path in before.items() if now.get(part) != path and path.rsplit("/", 1)[0] in written]
+        for snapshot in self._written[:-2]:
+            if not fs.globStatus(at(f"{snapshot}/part=*")):
+                fs.delete(at(snapshot), True)
+                self._written.remove(snapshot)
+
+
 class Workspace:
     """The tables of one deployment (or one run), laid out by layer under a root folder."""
 
@@ -162,6 +255,9 @@ class Workspace:
     def table(self, name: str, schema: T.StructType | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 
+    def keyed_table(self, name: str, schema: T.StructType, key: str, parts: int = PARTS) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, parts)
+
     def stage(self, prefix: str, run_key: str, df: DataFrame) -> Table:
         """Write ``df`` into a scratch table named by the run; drop it after the merge.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import upsert
 from tidemark.plans.feed import health_counts
-from tidemark.plans.users import check_user_fetches
+from tidemark.plans.users import check_user_fetches, checked_rows
 from tidemark.schemas import QUARANTINE
 from tidemark.store import Table, Workspace
 from tidemark.streaming.users import run_available
@@ -85,16 +85,12 @@ def run_reject_stream(spark: SparkSession, source: DataFrame, workspace: Workspa
     """Append every rejected fetch once, with its reason and raw text, to a Parquet quarantine.
 
     The file sink commits each micro-batch through its own log, so a replayed
-    batch adds nothing; the state store remembers rejected request ids across
-    restarts.
+    batch adds nothing; the state store remembers request ids across restarts. Valid
+    fetches leave only after the copies, as a filter right on the reason would parse
+    every body again for each part of the checks.
     """
     path = f"{workspace.root}/quarantine/user_fetches_stream"
-    rejected = (
-        check_user_fetches(source)
-        .where(F.col("reason").isNotNull())
-        .select(*QUARANTINE.fieldNames())
-        .dropDuplicates(["request_id"])
-    )
+    rejected = checked_rows(source).where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())
     stream = (
         rejected.writeStream.format("parquet")
         .option("path", path)
