@@ -20,7 +20,7 @@ No link is lost, and a group of k copies costs k links, not all its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -242,19 +242,22 @@ def _blocks(which: Column) -> Column:
     return F.ceil(size).cast("int")
 
 
-def _meet(cells: DataFrame, percent: int) -> DataFrame:
+def _meet(cells: DataFrame, meeting: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Links (a, b) between the blocks ``left`` and ``right`` of each cell."""
-    return cells.select("part", "left", "right", "block", "doc_id", "shingles").groupBy("part", "left", "right").applyInArrow(_meeting(percent), "a long, b long")
+    return cells.select("part", "left", "right", "block", "doc_id", "shingles").groupBy("part", "left", "right").applyInArrow(meeting, "a long, b long")
 
 
-def _links(full: DataFrame, members: DataFrame, percent: int, staging: Staging) -> DataFrame:
-    """Links (a, b) that connect all similar sets of ``full`` (doc_id, part, shingles) within their groups."""
+def link_groups(full: DataFrame, members: DataFrame, meeting: Callable[[pa.Table], pa.Table], staging: Staging) -> DataFrame:
+    """Links (a, b) that connect all similar sets of ``full`` (doc_id, part, shingles) within their groups.
+
+    ``meeting`` finds them between two blocks of a group, as :func:`_meeting` does.
+    """
     number = F.xxhash64("doc_id")
     sizes = members.groupBy("part").agg(_blocks(F.lit(True)).alias("blocks"))
     guest = F.pmod(F.xxhash64("doc_id", F.lit("guest")), F.col("blocks") * GUEST_SHARE) == 0
     at = F.when(guest, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(number, F.col("blocks")).cast("int")))
     alone = full.join(sizes, "part").withColumn("block", F.explode(at)).withColumns({"left": F.col("block"), "right": F.col("block")})
-    near = staging.save(components(staging.save(_meet(alone, percent)), staging).select(F.col("node").alias("a"), F.col("component").alias("b")))
+    near = staging.save(components(staging.save(_meet(alone, meeting)), staging).select(F.col("node").alias("a"), F.col("component").alias("b")))
 
     # Of the groups with several blocks: which sets are outside the largest component?
     large = members.join(sizes.where("blocks > 1").select("part"), "part").withColumnRenamed("first_id", "doc_id")
@@ -268,7 +271,7 @@ def _links(full: DataFrame, members: DataFrame, percent: int, staging: Staging)
     placed = known.join(rooms, "part").select("part", "doc_id", block.alias("block"), met.alias("met")).distinct()
     pairs = full.join(placed, ["part", "doc_id"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
     across = pairs.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    return near.union(staging.save(_meet(across, percent)))
+    return near.union(staging.save(_meet(across, meeting)))
 
 
 def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -298,7 +301,7 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PE
     members = staging.save(classes.join(groups.withColumnRenamed("node", "mark"), "mark").select("first_id", "n_shingles", F.col("component").alias("part")))
     # Both sides are large in a large corpus, so they meet by sorting at any size.
     full = docs.join(members.hint("merge").select(F.col("first_id").alias("doc_id"), "part"), "doc_id").mapInArrow(_full_sets, "doc_id long, part long, shingles array<long>")
-    found = components(_links(staging.save(full), members, percent, staging), staging)
+    found = components(link_groups(staging.save(full), members, _meeting(percent), staging), staging)
     first = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return sets.select("doc_id", *same).join(first, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
