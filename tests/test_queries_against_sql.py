@@ -9,7 +9,8 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from tidemark import runs
-from tidemark.plans import chains, feed, jokes, marts, refresh, schedule, users
+from tidemark.plans import chains, feed, history, jokes, marts, refresh, schedule, users
+from tidemark.streaming import landing, ready
 
 
 def _fill(sql: str, **params) -> str:
@@ -24,7 +25,15 @@ WEEK = {"start": runs.UPSERT_WEEK[0].isoformat(sep=" "), "end": runs.UPSERT_WEEK
 LOAD_TS = datetime(2026, 1, 29, 21, 0)
 LOAD = {"load_ts": LOAD_TS.isoformat(sep=" ")}
 
+OUTAGES = SPAN | {"jobs": ", ".join(f"'{job}'" for job in runs.SCHEDULED_JOBS)}
+
 CASES = {
+    "stream_landing_parts": (runs.stream_landing_parts, landing.LANDED_BY_DAY_SQL),
+    "stream_ready_fetches": (runs.stream_ready_fetches, ready.READY_FETCHES_SQL),
+    "user_change_history": (runs.user_change_history, history.USER_CHANGE_HISTORY_SQL),
+    "payload_schema_drift": (runs.payload_schema_drift, history.PAYLOAD_SCHEMA_DRIFT_SQL),
+    "job_outages": (runs.job_outages, _fill(schedule.JOB_OUTAGES_SQL, **OUTAGES)),
+    "reconcile_ingest_hours": (runs.reconcile_ingest_hours, _fill(schedule.RECONCILE_INGEST_HOURS_SQL, **SPAN)),
     "validate_user_payloads": (runs.validate_user_payloads, users.VALIDATE_USER_PAYLOADS_SQL),
     "parse_user_payloads": (runs.parse_user_payloads, users.PARSE_USER_PAYLOADS_SQL),
     "unwrap_all_results": (runs.unwrap_all_results, users.UNWRAP_ALL_RESULTS_SQL),
@@ -98,6 +107,12 @@ def test_query_matches_sql_smallest_volume(spark, name):
 
 
 ODD_CASES = [
+    "stream_landing_parts",
+    "stream_ready_fetches",
+    "user_change_history",
+    "payload_schema_drift",
+    "job_outages",
+    "reconcile_ingest_hours",
     "validate_user_payloads",
     "parse_user_payloads",
     "flatten_users",

@@ -8,12 +8,14 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from tests.builders import DROP, body, fetch_row, fetches, joke_rows, user
-from tidemark.schemas import USER_FETCHES
+from tidemark.schemas import TABLE_SCHEMAS, USER_FETCHES
 from tidemark.sources.landing import land_once
 from tidemark.store import AppendTable, Table, Workspace
 from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
 from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
-from tidemark.streaming.users import read_landing_stream, run_user_stream
+from tidemark.streaming.landing import read_days_stream, split_by_landing_day
+from tidemark.streaming.ready import read_log_stream, run_ready_stream
+from tidemark.streaming.users import read_landing_stream, run_available, run_user_stream
 
 EARLY, LATE = datetime(2025, 12, 1, 5), datetime(2025, 12, 2, 5)
 OTHER = "00000000-0000-4000-8000-000000000002"
@@ -57,6 +59,40 @@ def test_reject_stream(spark, scratch):
     assert sorted((r.request_id, r.reason) for r in rejected.collect()) == [(3, "json"), (4, "transport"), (7, "missing_field")]
 
 
+def test_fetches_and_finished_hours_meet_in_any_order(spark, scratch):
+    """Each step lands fetches or log rows, and runs again from the checkpoint."""
+    log = TABLE_SCHEMAS["run_log"]
+    tried = lambda n, hour, state, job="users_ingest": tuple({"run_id": n, "job": job, "logical_ts": hour, "try_number": n, "state": state}.get(f) for f in log.fieldNames())
+    steps = [
+        ([USER_FILES[0]], [[tried(1, EARLY, "failed"), tried(2, LATE, "success", "jokes_ingest")]], set()),
+        ([], [[tried(3, EARLY, "success")], [tried(3, EARLY, "success"), tried(4, EARLY, "failed")]], {2}),
+        ([USER_FILES[2], USER_FILES[0]], [], {2, 5}),
+        ([USER_FILES[3]], [[tried(5, EARLY, "success"), tried(6, LATE, "success")]], {1, 2, 5, 6}),
+    ]
+    spark.createDataFrame([], USER_FETCHES).write.parquet(f"{scratch}/landing")
+    for user_files, log_files, expected in steps:
+        for rows in user_files:
+            fetches(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        for rows in log_files:
+            spark.createDataFrame(rows, log).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        source = read_landing_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
+        found = run_ready_stream(source, read_log_stream(spark, f"{scratch}/log", max_files_per_trigger=1), Workspace(spark, f"{scratch}/ws"))
+        ids = [r.request_id for r in found.collect()]
+        assert set(ids) == expected and len(ids) == len(expected)
+
+
+def test_landing_days_stream_in_order_and_once(spark, scratch):
+    days = [datetime(2025, 12, d, 23) for d in (3, 1, 2, 1)]
+    rows = [fetch_row(i, EARLY, "cut {" if i % 2 else None, fetched_at=day) for i, day in enumerate(days)]
+    ws, seen = Workspace(spark, scratch), []
+    for landed in (rows[1:], rows[1:], rows):  # repeated, then with a later day
+        folder = split_by_landing_day(fetches(spark, landed + landed[-1:]), ws, "r")
+        stream = read_days_stream(spark, folder, files_per_batch=1)
+        run_available(stream, lambda batch, _: seen.append(sorted((r.landing_date.day, r.request_id, r.body) for r in batch.collect())), f"{scratch}/progress")
+    taken = [row for batch in seen for row in batch]
+    assert taken == [(1, 1, "cut {"), (1, 3, "cut {"), (1, 3, "cut {"), (2, 2, None), (3, 0, None)] and len(seen) >= 3
+
+
 def test_joke_stream(spark, scratch):
     joke = lambda request, hour, id_, end: (request, hour, hour, 200, f'{{"type": "t", "setup": "s", "punchline": "{end}", "id": {id_}}}', None)
     files = [[joke(1, LATE, 1, "new")], [joke(2, EARLY, 2, "two")], [joke(3, EARLY, 1, "old")], [joke(4, LATE, 2, "two!")]]

@@ -95,6 +95,12 @@ def results_array() -> Column:
     return F.try_variant_get(F.col(PARSED), "$[0].results", "array<variant>")
 
 
+def first_result() -> Column:
+    """The first element of ``results``, of any JSON type; NULL for failed fetches and empty or missing results."""
+    fetched = ~_transport_reason() & (F.col("status") == 200) & is_object()
+    return F.when(fetched, F.get(results_array(), F.lit(0)))
+
+
 def int_ok(text: Column, json_type: Column) -> Column:
     """A JSON integer, or text of digits, that fits ``int``."""
     return json_type.isin("STRING", "BIGINT") & text.rlike(INT_TEXT) & text.try_cast("int").isNotNull()

@@ -26,6 +26,7 @@ from tidemark.functions.calendar import (
 from tidemark.operators.counts import days_frame, refresh_counts, rows_on_days
 from tidemark.operators.keys import latest_per_key
 from tidemark.plans.marts import project_users_mart, replace_mart_keys
+from tidemark.plans.users import CHECKED_USER_FETCHES_SQL
 from tidemark.schemas import USERS_COUNT, USERS_MART
 from tidemark.store import Table
 
@@ -95,6 +96,34 @@ def interval_completeness_daily(spark: SparkSession, run_log: DataFrame, start:
     )
 
 
+def job_outages(spark: SparkSession, run_log: DataFrame, start: datetime, end: datetime, jobs: list[str]) -> DataFrame:
+    """The periods in which hours of a job are missing: never run, or without success in the latest try.
+
+    Missing hours that follow each other are one outage, which ends where its last hour
+    ends; one good hour between them makes two. Hours outside [start, end) don't count.
+    """
+    states = latest_run_state(run_log.where(F.col("job").isin(jobs))).select("job", "logical_ts", "state")
+    expected = hourly_intervals(spark, start, end).select(F.explode(F.array(*map(F.lit, jobs))).alias("job"), "logical_ts")
+    missing = expected.join(states, ["job", "logical_ts"], "left").where("state IS NULL OR state <> 'success'")
+    # A session goes on while the next missing hour starts where the one before ends.
+    outages = missing.groupBy("job", F.session_window("logical_ts", "1 hour").alias("outage")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.count_if(F.col("state").isNull()).alias("n_never_run")
+    )
+    return outages.select("job", F.col("outage.start").alias("outage_start"), F.col("outage.end").alias("outage_end"), "n_hours", "n_never_run")
+
+
+def reconcile_ingest_hours(spark: SparkSession, run_log: DataFrame, valid: DataFrame, start: datetime, end: datetime, job: str = USERS_INGEST) -> DataFrame:
+    """Expected hours where the log and the landed data disagree.
+
+    ``no_data``: logged as successful, but no valid fetch landed; ``not_recorded``: valid
+    fetches landed, but no success is logged. ``valid`` has ``n_valid`` per ``logical_ts``.
+    """
+    hours = interval_states(spark, run_log, start, end, job).join(valid.select("logical_ts", "n_valid"), "logical_ts", "left")
+    hours = hours.select("logical_ts", F.coalesce("state", F.lit("never_run")).alias("state"), F.coalesce("n_valid", F.lit(0).cast("long")).alias("n_valid"))
+    issue = F.when((F.col("state") == "success") & (F.col("n_valid") == 0), "no_data").when((F.col("state") != "success") & (F.col("n_valid") > 0), "not_recorded")
+    return hours.select("logical_ts", issue.alias("issue"), "state", "n_valid").where("issue IS NOT NULL")
+
+
 def marts_for_ready_hours(
     run_log: DataFrame, staging: DataFrame, counts: Table, stored: DataFrame | None = None, job: str = USERS_INGEST
 ) -> DataFrame:
@@ -190,6 +219,27 @@ MISSING_INTERVALS_SQL = f"""{_STATES}
 SELECT logical_ts, coalesce(state, 'never_run') AS reason FROM states WHERE state IS NULL OR state <> 'success'
 """
 
+# ``{jobs}`` is a list of quoted job names.
+JOB_OUTAGES_SQL = """
+WITH latest AS (SELECT job, logical_ts, state FROM (
+  SELECT *, row_number() OVER (PARTITION BY job, logical_ts ORDER BY try_number DESC, run_id DESC) AS rn FROM run_log) WHERE rn = 1),
+hours AS (SELECT job, unnest(range(TIMESTAMP '{start}', TIMESTAMP '{end}', INTERVAL 1 HOUR)) AS logical_ts FROM unnest([{jobs}]) AS j(job)),
+missing AS (
+  SELECT job, logical_ts, state, logical_ts - to_hours(row_number() OVER (PARTITION BY job ORDER BY logical_ts)) AS island
+  FROM hours LEFT JOIN latest USING (job, logical_ts) WHERE state IS NULL OR state <> 'success')
+SELECT job, min(logical_ts) AS outage_start, max(logical_ts) + INTERVAL 1 HOUR AS outage_end, count(*) AS n_hours,
+  count(*) FILTER (WHERE state IS NULL) AS n_never_run
+FROM missing GROUP BY job, island
+"""
+
+RECONCILE_INGEST_HOURS_SQL = f"""{_STATES},
+{CHECKED_USER_FETCHES_SQL.strip()},
+valid AS (SELECT logical_ts, count(DISTINCT request_id) AS n_valid FROM checked_user_fetches WHERE reason IS NULL GROUP BY 1),
+both_sides AS (SELECT logical_ts, coalesce(state, 'never_run') AS state, coalesce(n_valid, 0) AS n_valid FROM states LEFT JOIN valid USING (logical_ts))
+SELECT logical_ts, CASE WHEN state = 'success' THEN 'no_data' ELSE 'not_recorded' END AS issue, state, n_valid
+FROM both_sides WHERE (state = 'success') = (n_valid = 0)
+"""
+
 INTERVAL_COMPLETENESS_DAILY_SQL = f"""{_STATES}
 SELECT CAST(logical_ts AS DATE) AS run_date, count(*) AS n_expected,
   count(*) FILTER (WHERE state = 'success') AS n_success, count(*) FILTER (WHERE state = 'failed') AS n_failed,

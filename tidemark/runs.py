@@ -18,12 +18,14 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.calendar import date_range
-from tidemark.plans import chains, feed, jokes, marts, refresh, schedule, sketches, users
+from tidemark.plans import chains, feed, history, jokes, marts, refresh, schedule, sketches, users
 from tidemark.schemas import JOKES_COLUMNS, STAGING_COLUMNS, QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.sources.landing import land_once
 from tidemark.store import AppendTable, Workspace, new_workspace
 from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
 from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
+from tidemark.streaming.landing import collect_stream, read_days_stream, split_by_landing_day
+from tidemark.streaming.ready import read_log_stream, run_ready_stream
 from tidemark.streaming.users import read_landing_stream, run_user_stream
 
 FEED_START = datetime(2025, 11, 30, 21, 0)
@@ -37,6 +39,8 @@ REFRESH_DAYS = date_range(date(2025, 12, 10), date(2025, 12, 16))
 UPSERT_WEEK = (datetime(2026, 1, 5), datetime(2026, 1, 12))
 ONE_HOUR = datetime(2025, 12, 15, 10, 0)
 
+SCHEDULED_JOBS = ["users_ingest", "jokes_ingest", "users_mart_refresh", "users_count_refresh"]
+
 HEAVY_SHARE = 0.01
 HEAVY_TOLERANCE = 0.001
 TOP_USERS = 20
@@ -307,6 +311,14 @@ def interval_completeness_daily(spark, tables_dir):
     return schedule.interval_completeness_daily(spark, read(spark, tables_dir, "run_log"), FEED_START, FEED_END)
 
 
+def job_outages(spark, tables_dir):
+    return schedule.job_outages(spark, read(spark, tables_dir, "run_log"), FEED_START, FEED_END, SCHEDULED_JOBS)
+
+
+def reconcile_ingest_hours(spark, tables_dir):
+    return schedule.reconcile_ingest_hours(spark, read(spark, tables_dir, "run_log"), fetch_health_hourly(spark, tables_dir), FEED_START, FEED_END)
+
+
 def marts_for_ready_hours(spark, tables_dir):
     ws = _workspace(spark, "marts_for_ready_hours")
     return schedule.marts_for_ready_hours(
@@ -343,6 +355,16 @@ def assign_daily_intervals_from_ten(spark, tables_dir):
     return schedule.assign_daily_intervals(read(spark, tables_dir, "user_fetches"), DAILY_RUN_AT, SCHEDULER_ZONE_OFFSET)
 
 
+# -- changes over time ---------------------------------------------------------------------
+
+def user_change_history(spark, tables_dir):
+    return history.user_change_history(users.flatten_users(read(spark, tables_dir, "user_fetches")))
+
+
+def payload_schema_drift(spark, tables_dir):
+    return history.payload_schema_drift(read(spark, tables_dir, "user_fetches"), _workspace(spark, "payload_schema_drift"), _run_key())
+
+
 # -- feed monitoring and sketches -----------------------------------------------------------
 
 def fetch_health_hourly(spark, tables_dir):
@@ -434,6 +456,19 @@ def stream_user_rejects(spark, tables_dir):
     return run_reject_stream(spark, read_landing_stream(spark, tables_dir, glob="user_fetches.parquet"), ws)
 
 
+def stream_landing_parts(spark, tables_dir):
+    ws = _workspace(spark, "stream_landing_parts")
+    landing = split_by_landing_day(read(spark, tables_dir, "user_fetches"), ws, _run_key())
+    return collect_stream(read_days_stream(spark, landing), ws, "fetches_by_landing_day")
+
+
+def stream_ready_fetches(spark, tables_dir):
+    return run_ready_stream(
+        read_landing_stream(spark, tables_dir, glob="user_fetches.parquet"), read_log_stream(spark, tables_dir, glob="run_log.parquet"),
+        _workspace(spark, "stream_ready_fetches"),
+    )
+
+
 # -- ordered, resumable loads ---------------------------------------------------------------------
 
 def catch_up_in_chunks(spark, tables_dir):

@@ -35,6 +35,18 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def publish_once(spark: SparkSession, df: DataFrame, scratch: str, folder: str) -> None:
+    """Write ``df`` to ``folder`` unless that exists; it appears there complete, by a rename, or not at all."""
+    fs, target = _fs(spark, folder)
+    if fs.exists(target):
+        return
+    written = f"{scratch}/{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(written), target):
+        raise OSError(f"can't move {written} to {folder}")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``; if unset, one in the session's warehouse."""
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
