@@ -3,7 +3,8 @@
 The stand-in of a value follows from the value and a secret key, so one person's phone number becomes
 the same other number in every document and however it is written. It keeps what a reader or a model
 relies on: the punctuation of a phone number, a card's issuer and valid check digit, the gender and
-script of a name.
+script of a name. Given names and surnames have stand-ins of their own, and a name once met in full is
+also replaced where a part of it stands alone in the same text. So one person keeps one name.
 
 Two values must not become one, nor one value another's original. All distinct values are therefore
 compared by their stand-ins; those that collide draw again. Only these exceptions are joined back to
@@ -18,6 +19,7 @@ import re
 import secrets
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,11 @@ GIVEN = {
 }
 # Titles say that a name follows, and mostly its gender.
 TITLES = {"f": "Mrs Ms Miss Frau Mme Madame Señora Sra".split(), "m": "Mr Herr Monsieur Señor Sr".split(), "": "Dr Prof".split()}
+# Words after which a full name stands, whatever the name.
+CUES = ["Name:", "name:", "name is", "Dear", "Regards,", "regards,", "Sincerely,", "heiße", "Name ist", "llamo", "appelle", "зовут"]
 SYLLABLES = {"latin": "ba be bo da de do ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo".split(), "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то ва ве во".split()}
-ENDINGS = {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "ва", ("cyrillic", "m"): "в"}
+# How made-up names end: given names by gender, surnames as well where the language does so.
+ENDINGS = {"given": {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}, "family": {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "ва", ("cyrillic", "m"): "в"}}
 
 _GENDER = {name: kind for kind, names in GIVEN.items() for name in names}
 _TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
@@ -57,7 +62,7 @@ PATTERNS = [
     ("ip", ".", re.compile(r"(?<![\d.])(?P<it>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)")),
     ("phone", "", re.compile(r"(?<![\w+])(?P<it>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)")),
     ("card", "", re.compile(r"(?<![\w.-])(?P<it>\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7})(?![\w-])")),
-    ("name", " ", re.compile(rf"\b(?:(?P<title>{'|'.join(_TITLE)})\.? (?P<titled>{_NAME}(?: {_NAME})?)|(?P<full>(?:{'|'.join(_GENDER)}) {_NAME}))")),
+    ("name", " ", re.compile(rf"\b(?:(?P<title>{'|'.join(_TITLE)})\.? (?P<titled>{_NAME}(?: {_NAME})?)|(?P<full>(?:{'|'.join(_GENDER)}) {_NAME})|(?:{'|'.join(map(re.escape, CUES))}) (?P<cued>{_NAME} {_NAME}))")),
 ]
 # What stands for the signs in a secret; none of them ends a quoted value.
 SIGNS = "-_+/!#$%&*.:?@^~"
@@ -65,9 +70,21 @@ _DIGIT = re.compile(r"\d")
 _LONG_NUMBER = re.compile(r"\d\d")
 
 
+def _name_parts(text: str, start: int, end: int, gender: str) -> list[tuple[int, int, str, str]]:
+    """The given name, if there are two words, and the surname, each as an entity."""
+    words = text[start:end].split(" ")
+    script = "cyrillic" if "Ѐ" <= words[0][0] <= "ӿ" else "latin"
+    parts = [(start + len(words[0]) + 1, end, "family", f"{script} {words[-1]}")] if len(words) > 1 else [(start, end, "family", f"{script} {words[0]}")]
+    if len(words) > 1:
+        gender = _GENDER.get(words[0], ("", gender or "m"))[1]
+        parts.insert(0, (start, start + len(words[0]), "given", f"{script} {gender} {words[0]}"))
+    return parts
+
+
 def _entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) without overlaps; a value is the same however it is written."""
     found: list[tuple[int, int, str, str]] = []
+    alone: dict[str, tuple[str, str]] = {}  # parts of names, which may stand elsewhere without the rest
     numbers, lower = _LONG_NUMBER.search(text), text.lower()
     secret = any(word in lower for word in SECRETS)
     for kind, sign, pattern in PATTERNS:
@@ -75,15 +92,17 @@ def _entities(text: str) -> list[tuple[int, int, str, str]]:
             continue
         for m in pattern.finditer(text):
             if kind == "name":
-                start, end = m.span("titled" if m["title"] else "full")
-                words = text[start:end].split(" ")
-                script = "cyrillic" if "Ѐ" <= words[0][0] <= "ӿ" else "latin"
-                gender = (_TITLE[m["title"]] if m["title"] else "") or _GENDER.get(words[0], ("", "m"))[1]
-                value = f"{script} {gender} {' '.join(words)}"
-            else:
-                start, end = m.span("it")
-                value = "".join(_DIGIT.findall(m["it"])) if kind in ("phone", "card") else m["it"].lower() if kind == "email" else m["it"]
-            found.append((start, end, kind, value))
+                names = _name_parts(text, *next(m.span(g) for g in ("titled", "full", "cued") if m[g]), _TITLE.get(m["title"], ""))
+                found += names
+                alone |= {text[start:end]: (kind, value) for start, end, kind, value in names}
+                continue
+            start, end = m.span("it")
+            value = "".join(_DIGIT.findall(m["it"])) if kind in ("phone", "card") else m["it"].lower() if kind == "email" else m["it"]
+            if kind != "card" or _check_digit(value[:-1]) == value[-1]:  # other long numbers are no cards
+                found.append((start, end, kind, value))
+    if alone:
+        for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(alone, key=len, reverse=True)))})(?!\w)", text):
+            found.append((*m.span(), *alone[m[0]]))
     found.sort(key=lambda e: (e[0], -e[1]))
     apart, last = [], 0
     for e in found:
@@ -134,19 +153,24 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "key":
         return "AKIA" + "".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"[draw.below(32)] for _ in value[4:])
     if kind == "ip":
-        return f"10.{draw.below(256)}.{draw.below(256)}.{draw.below(256)}"  # addresses for private use
+        if attempt < 4:
+            return f"10.{draw.below(256)}.{draw.below(256)}.{draw.below(256)}"  # addresses for private use
+        return "fd" + ":".join(f"{draw.below(1 << 16):04x}" for _ in range(8))[2:]  # the same with room for any number
     if kind == "phone":
         kept = len(value) - 9 if len(value) > 10 else 0  # the country, at least roughly
         return value[:kept] + draw.like(value[kept:])
     if kind == "card":
         body = value[0] + draw.like(value[1:-1])
-        valid = _check_digit(value[:-1]) == value[-1]
-        return body + (_check_digit(body) if valid else draw.like("0"))
-    if kind == "name":
-        script, gender, *words = value.split(" ")
-        gender = gender or "m"
-        family = "".join(SYLLABLES[script][draw.below(30)] for _ in range(3 + attempt)) + ENDINGS[script, gender]
-        return " ".join([*([GIVEN[script, gender][draw.below(len(GIVEN[script, gender]))]] if len(words) > 1 else []), family.capitalize()])
+        return body + _check_digit(body)
+    if kind in ("given", "family"):
+        script, *gender, name = value.split(" ")
+        gender = gender[0] if gender else "f" if script == "cyrillic" and name.endswith("а") else "m"
+        if kind == "given" and name in _GENDER:
+            # The next one in an order that follows from the key: no two names become one, and none stays.
+            names = sorted(GIVEN[_GENDER[name]], key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
+            return names[(names.index(name) + 1) % len(names)]
+        made_up = "".join(SYLLABLES[script][draw.below(30)] for _ in range(3 + attempt)) + ENDINGS[kind][script, gender]
+        return made_up.upper() if name.isupper() else made_up.capitalize()
     return draw.like(value + longer, SIGNS)
 
 
@@ -159,13 +183,14 @@ def _written(kind: str, stand_in: str, original: str) -> str:
 
 
 def replace_entities(text: str, key: bytes, again: dict[tuple[str, str], int]) -> tuple[str, int]:
-    """The text with stand-ins, and how many; ``again`` has the attempt for values that collided."""
+    """The text with stand-ins, and how many (a full name counts once); ``again`` has the attempt for values that collided."""
     out, last = [], 0
     found = _entities(text)
+    surnames = sum(a[2] == "given" and b[2] == "family" and b[0] == a[1] + 1 for a, b in zip(found, found[1:]))
     for start, end, kind, value in found:
         out += [text[last:start], _written(kind, surrogate(key, kind, value, again.get((kind, value), 0)), text[start:end])]
         last = end
-    return "".join([*out, text[last:]]), len(found)
+    return "".join([*out, text[last:]]), len(found) - surnames
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +202,10 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _collisions(values: DataFrame, key: bytes, staging: Staging) -> DataFrame:
     """(kind, value, attempt) of values whose first stand-in is taken."""
-    draw = F.udf(lambda kind, value, attempt: surrogate(key, kind, value, attempt), "string")
+    @F.pandas_udf("string")
+    def draw(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
+        return pd.Series([surrogate(key, *row) for row in zip(kind, value, attempt)], dtype=object)
+
     at, taken_at = staging.save(values.withColumn("attempt", F.lit(0)).withColumn("stand_in", draw("kind", "value", "attempt"))), None
     while True:
         # The first value keeps a stand-in, unless that is an original itself.
@@ -192,16 +220,16 @@ def _collisions(values: DataFrame, key: bytes, staging: Staging) -> DataFrame:
         at = staging.save(taken_at.select("kind", "value", "attempt", fresh.alias("stand_in")))
 
 
-def _replaced(key: bytes):
+def _replaced(key: bytes, marks: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, again in zip(batch.column("text"), batch.column("again"), strict=True):
+            for text, again in zip(batch.column("text"), batch.column(marks), strict=True):
                 attempts = {(a["kind"], a["value"]): a["attempt"] for a in again.as_py() or []}
                 text, n = (None, 0) if text.as_py() is None else replace_entities(text.as_py(), key, attempts)
                 texts.append(text)
                 counts.append(n)
-            names = [c for c in batch.schema.names if c != "again"]
+            names = [c for c in batch.schema.names if c != marks]
             new = {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_arrays([*(new.get(c, batch.column(c)) for c in names), pa.array(counts, pa.int64())], [*names, "n_entities"])
 
@@ -211,15 +239,17 @@ def _replaced(key: bytes):
 def pseudonymise(spark: SparkSession, docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """``docs`` (doc_id, text and any others) with stand-ins in text, and n_entities, the number replaced.
 
-    Without a key a new one is drawn, so that nobody can repeat the mapping. A null text stays null.
+    Without a key a new one is drawn, so that nobody can repeat the mapping. A null text stays null. All
+    other columns come back as they are, but for an earlier n_entities.
     """
     key, staging = key or secrets.token_bytes(32), Staging(spark, "surrogates")
-    docs = docs.drop("n_entities", "again").withColumn("text", F.col("text").cast("string"))
+    docs = docs.drop("n_entities").withColumn("text", F.col("text").cast("string"))
+    marks = max(docs.columns, key=len) + "_again"  # longer than any column, so it is none of them
     seen = staging.save(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_listed, "doc_id long, kind string, value string"))
     again = _collisions(seen.select("kind", "value").distinct(), key, staging)
-    by_doc = staging.save(seen.join(again, ["kind", "value"]).groupBy(F.col("doc_id").alias("again_id")).agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("again")))
-    joined = docs.join(by_doc, docs["doc_id"].eqNullSafe(by_doc["again_id"]), "left").drop("again_id")
-    return joined.mapInArrow(_replaced(key), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_entities long")
+    by_doc = staging.save(seen.join(again, ["kind", "value"]).groupBy(F.col("doc_id").alias(f"{marks}_id")).agg(F.collect_set(F.struct("kind", "value", "attempt")).alias(marks)))
+    joined = docs.join(by_doc, docs["doc_id"].eqNullSafe(by_doc[f"{marks}_id"]), "left").drop(f"{marks}_id")
+    return joined.mapInArrow(_replaced(key, marks), ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_entities long")
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
