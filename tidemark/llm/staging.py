@@ -26,11 +26,11 @@ class Staging:
         self.folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
         self.tables = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
         """Write the rows and read them back."""
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, df: DataFrame) -> None:

@@ -6,7 +6,8 @@ of running counts gives an id's place in the next level. Small ids take one byte
 costs one step for each of its chunks.
 
 A table of segments is such a file: documents in ascending order of doc_id, each segment with its
-documents' ids and ends and one block of codes.
+documents' ids and ends and one block of codes. It is written uncompressed, as the codes are small
+already and must be readable at any place.
 """
 
 from __future__ import annotations
@@ -139,4 +140,4 @@ def read_documents(segments: DataFrame) -> DataFrame:
 def document_token_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as a token file and read every document back from it."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return read_documents(Staging(spark, "token-file").save(token_segments(docs, tokenizer_path("byte_bpe_50k.json"))))
+    return read_documents(Staging(spark, "token-file").save(token_segments(docs, tokenizer_path("byte_bpe_50k.json")), compression="none"))

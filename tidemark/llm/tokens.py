@@ -3,8 +3,9 @@
 A BPE model works on one word piece at a time, so a word has the same ids wherever it stands. An
 encoder remembers the ids of the words it has met (a bounded memory, emptied when full) and asks the
 model only about new ones. For the two file kinds in use, ``tiktoken`` applies the file's merges to new
-words, as a call for one word costs a fraction of ``Tokenizer.encode``. The results equal ``Tokenizer.encode(text, add_special_tokens=False)``
-with ``encode_special_tokens`` set: the names of special tokens are ordinary text.
+words, as a call for one word costs a fraction of ``Tokenizer.encode``. The results equal
+``Tokenizer.encode(text, add_special_tokens=False)``: a special token's name within a text is that token. Texts
+with such a name are rare and go to the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -50,15 +51,21 @@ class PlainEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        any_case = re.IGNORECASE if any(token.normalized for token in added) else re.NOFLAG
+        self.names = re.compile("|".join(re.escape(token.content) for token in added), any_case) if added else None
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
+        return self._plain(text) if self.names and self.names.search(text) else self._words_of(text)
+
+    def _words_of(self, text: str) -> bytes:
+        """The same for a text without names of added tokens."""
         return self._plain(text)
 
 
@@ -106,7 +113,7 @@ class ByteLevelEncoder(PlainEncoder):
             raise _SpaceRun
         return b"".join(map(self.chunks.__getitem__, self.CHUNKS.findall(" " + word))) if self.BLANK.search(word) else self._chunk(" " + word)
 
-    def encode(self, text: str) -> bytes:
+    def _words_of(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if first and not self.BLANK.match(first[-1]):
             try:
@@ -135,7 +142,7 @@ class LowerWordEncoder(PlainEncoder):
         word = word.lower()
         return array("I", self.merge(word + self.END if word.isalpha() else self.PIECES.sub("\\g<0>" + self.END, word))).tobytes()
 
-    def encode(self, text: str) -> bytes:
+    def _words_of(self, text: str) -> bytes:
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f")  # str.split() would split at these
         return b"".join(map(self.words.__getitem__, self.WORDS.findall(text) if odd else text.split()))
 
