@@ -14,16 +14,19 @@ the allowed edits can do without such a run (the edits are fewer than its gaps),
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import Staging
 from tidemark.llm.words import Texts, hashes, mix, slices, spans
 
 SEED = 3
-SHORTEST = 5
+SHORTEST = 5  # items up to this size must be there word for word
+BLOCK_BYTES = 16 << 20  # of items that a task holds at a time, about
 PERCENT = 80
 WALKS = 4
 SAMPLES = 10  # keys from each walk
@@ -33,6 +36,23 @@ APART = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 APART[0x80:] = False
 
 
+# Scripts without blanks, of which each sign counts as a word: Thai and Lao, and kana and Chinese signs.
+_SIGNS = [(0xE0B880, 0xE0BBBF), (0xE38180, 0xE9BFBF), (0xEFA480, 0xEFAFBF)]
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and byte after of each word."""
+    row, start, end = spans(texts, APART)
+    lead = np.flatnonzero(texts.data[:-2] >= 0xE0) if len(texts.data) > 2 else np.zeros(0, np.int64)
+    sign = texts.data[lead].astype(np.int64) << 16 | texts.data[np.minimum(lead + 1, len(texts.data) - 1)].astype(np.int64) << 8 | texts.data[np.minimum(lead + 2, len(texts.data) - 1)]
+    alone = lead[np.any([(sign >= low) & (sign <= high) for low, high in _SIGNS], axis=0)]
+    if not len(alone):
+        return row, start, end
+    cuts = np.unique(np.concatenate((alone, alone + 3)))
+    start, end = np.union1d(start, np.setdiff1d(cuts, end)), np.union1d(end, np.setdiff1d(cuts, start))
+    return np.searchsorted(texts.offsets, start, "right") - 1, start, end
+
+
 def allowed_edits(n_words: int, percent: int = PERCENT) -> int:
     """Words that may be changed, added or left out; short items must be there as they are."""
     return n_words * (100 - percent) // 100 if n_words > SHORTEST else 0
@@ -64,8 +84,8 @@ class Benchmark:
         found = []
         for name, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
-            _, start, end = spans(Texts(0, data, np.array([0, len(data)])), APART)
-            if len(start) >= SHORTEST:
+            _, start, end = _words(Texts(0, data, np.array([0, len(data)])))
+            if len(start) >= SEED:
                 found.append((name, hashes(data, start, end, lower=True)))
         self.names = [name for name, _ in found]
         self.vocabulary = np.unique(np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]))
@@ -113,7 +133,7 @@ class Benchmark:
 
     def passages(self, texts: Texts) -> list[tuple[int, int, int, int, int]]:
         """(row, item, first byte, byte after, distance) of every passage in a slice of texts."""
-        row, first, last = spans(texts, APART)
+        row, first, last = _words(texts)
         if not len(row) or not self.names:
             return []
         words = self.numbers(hashes(texts.data, first, last, lower=True))
@@ -162,14 +182,20 @@ def _searched(benchmark: Benchmark):
 def find_passages(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Where texts of ``docs`` (doc_id, text) hold an item of ``benchmark`` (item_id, text), one row for each place.
 
-    Words are runs of letters and digits in any case. A passage may differ from its item in up to
-    100 - ``percent`` of 100 words. Items of fewer than five words are not looked for; null texts hold
-    none. The benchmark goes to every task, so it must be small beside a task's memory.
+    Words are runs of letters and digits in any case; in scripts without blanks, single signs. A passage
+    may differ from its item in up to 100 - ``percent`` of 100 words; items of up to five words must be
+    there as they are. One or two words are no sign of a leak and not looked for. Null texts hold none.
+    A large benchmark is searched in blocks of items, one after the other, so that no task holds it all.
     """
-    items = [(r["item_id"], r["text"]) for r in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct().collect()]
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _searched(Benchmark(items, percent)), "doc_id long, item_id long, start_byte long, end_byte long, distance long"
-    )
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // BLOCK_BYTES)
+    found, staging = [], Staging(docs.sparkSession, "passages")
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        part = docs.mapInArrow(_searched(Benchmark(list(map(tuple, rows)), percent)), "doc_id long, item_id long, start_byte long, end_byte long, distance long")
+        found.append(staging.save(part) if blocks > 1 else part)
+    return reduce(DataFrame.union, found)
 
 
 def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
