@@ -164,10 +164,9 @@ def test_repeated_rows_and_ids_keep_one_copy(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoders_equal_the_tokenizer(name):
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     rng = random.Random(1)
     odd = ["".join(rng.choices("ab1'.s \n\té́Σ\xa0\x1f日\0", k=12)) for _ in range(3000)]
-    for text in [*(t or "" for t in made_up_texts()), "<|endoftext|> it's", *odd]:
+    for text in [*(t or "" for t in made_up_texts()), "<|endoftext|> it's", "a <|endoftext|> b<|startoftext|>", "<|ENDOFTEXT|>", *odd]:
         assert encoder(tokenizer_path(name)).encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
 
 
@@ -242,6 +241,47 @@ def test_edited_benchmark_items_are_found():
     assert not [h for texts in slices(pa.array([" ".join(rng.choices(words, k=5000))])) for h in search.passages(texts)]
 
 
+def word_distance(item: list[str], text: list[str]) -> int:
+    """Least edits that turn ``item`` into some run of words of ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        before, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j - 1] + (word != other), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_items_with_all_allowed_edits_are_found():
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(15, 59)))) for i in range(150)]
+    search, found, there = decontamination.Benchmark(items), 0, 0
+    for i, text in items:
+        edited = text.split()
+        for _ in range(decontamination.allowed_edits(len(edited))):
+            at = rng.randrange(len(edited))
+            edited[at : at + 1] = rng.choice([["changed"], [], [edited[at], "added"]])
+        edited = [*rng.choices(words, k=40), *edited, *rng.choices(words, k=40)]
+        hits = {hit[1]: hit[4] for texts in slices(pa.array([" ".join(edited)])) for hit in search.passages(texts)}
+        distance = word_distance(text.split(), edited)
+        there += distance <= decontamination.allowed_edits(len(text.split()))
+        found += i in hits
+        assert all(n >= word_distance(items[k][1].split(), edited) for k, n in hits.items())
+    assert there == 150 and found >= 0.97 * there
+
+
+@pytest.mark.parametrize("block", [1 << 24, 20])
+def test_short_items_and_scripts_without_blanks(spark, monkeypatch, block):
+    """All texts are made up. Small blocks search the items in several rounds."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    items = spark.createDataFrame([(1, "red green blue"), (2, "何時に起きますか"), (3, "yes"), (4, None), (5, "four words stand here"), (6, "สวัสดีตอนเช้า")], "item_id long, text string")
+    texts = ["is it RED, green; blue?", "red green and blue", "「何時に起きますか」と聞いた", "何時に寝ますか", "yes", None, "so four words stand here.", "เขาพูดว่าสวัสดีตอนเช้าครับ", "x" * 1_200_000 + " red green blue"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id string")
+    rows = decontamination.find_passages(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 1), (2, 2), (6, 5), (7, 6), (8, 1)}
+    assert {texts[r.doc_id].encode()[r.start_byte : r.end_byte].decode() for r in rows if r.doc_id in (2, 7)} == {"何時に起きますか", "สวัสดีตอนเช้า"}
+
+
 def test_license_notices_are_found_at_their_places(spark):
     texts = [f"some words before {n.upper()}. and after it" for n in licenses.NOTICES.values()] + ["no notice at all, the MIT gave it", "", None]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
@@ -281,6 +321,32 @@ def test_surrogates_keep_identity_and_shape(spark):
     assert new[0].split()[2] in surrogates.GIVEN["latin", "f"]
 
 
+def test_a_person_keeps_one_name(spark):
+    # Every person and number here is made up for the test.
+    texts = [
+        "Mrs Anna Schmidt called. Later Mrs Schmidt left, and Schmidt slept. Anna woke; Schmidtstadt is a town.",
+        "Dr Schmidt wrote. My name is Priya Gupta. Gupta, not GUPTA.",
+        "ISBN 978-3-16-148410-0, order 1234567890123, parcel 4111 1111 1111 1112",
+        "Laura Schmidt met Anna Schmidt and Julia Schmidt.",
+    ]
+    docs = spark.createDataFrame([(i, t, i, str(i), None) for i, t in enumerate(texts)], "doc_id long, text string, again_id long, again string, n_entities long")
+    rows = surrogates.pseudonymise(spark, docs, b"key").orderBy("doc_id").collect()
+    assert [(r.again_id, r.again, r.n_entities) for r in rows] == [(0, "0", 4), (1, "1", 3), (2, "2", 0), (3, "3", 3)]
+    given, family = rows[0].text.split()[1:3]
+    assert rows[0].text == texts[0].replace("Schmidt ", f"{family} ").replace("Anna", given) and given in surrogates.GIVEN["latin", "f"]
+    assert rows[1].text.startswith(f"Dr {family} wrote.") and not re.search("Priya|Gupta", rows[1].text) and rows[1].text.endswith("not GUPTA.")
+    assert rows[2].text == texts[2]
+    people = re.findall(rf"(\w+) {family}", rows[3].text)
+    assert len(set(people)) == 3 and people[1] == given and not any(a == b for a, b in zip(people, ("Laura", "Anna", "Julia")))
+
+
+def test_surrogates_of_given_names_are_one_to_one():
+    for (script, gender), names in surrogates.GIVEN.items():
+        for key in (b"a", b"b"):
+            new = [surrogates.surrogate(key, "given", f"{script} {gender} {name}") for name in names]
+            assert sorted(new) == sorted(names) and not any(a == b for a, b in zip(new, names))
+
+
 def test_secrets_of_any_characters_are_replaced(spark):
     # The secrets and addresses are made up for the test.
     texts = ["password = ________", "token = приветмир", *(f"{c}@{d}.example" for c in "abcdefghijklmnopqrstuvwxyz" for d in "abcdefghijklmnopqrstuvwxyz")]

@@ -22,6 +22,7 @@ from tidemark.llm.words import Texts, slices
 BUCKETS = 1 << 16
 SMOOTHING = 0.05
 UNKNOWN = "und"
+NO_LETTERS = 0x34000  # from here on Unicode has no letters
 DOCS_PER_LANGUAGE = 5000
 ROUNDS = 8
 
@@ -36,7 +37,7 @@ class LanguageModel(NamedTuple):
 @lru_cache(maxsize=1)
 def _folded() -> np.ndarray:
     """Lower-case code point of each letter, 0 for everything else."""
-    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(0x32000)], np.uint32)
+    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(NO_LETTERS + 1)], np.uint32)
 
 
 def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,7 +47,7 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = np.zeros(len(points) + len(ends) + 1, np.uint32)  # a gap before each text, so that words end there
     rows = np.searchsorted(ends, np.arange(len(points)), "right") - 1
     at = np.arange(len(points)) + rows + 1
-    letters[at] = _folded()[np.minimum(points, 0x31FFF)]
+    letters[at] = _folded()[np.minimum(points, NO_LETTERS)]
     here = at[letters[at] > 0]
     before, letter, after = letters[here - 1], letters[here], letters[here + 1]
     code = (before * np.uint32(0x9E3779B1) ^ letter * np.uint32(0x85EBCA77) ^ after * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F)

@@ -123,7 +123,7 @@ def link_blocks(sets: list[np.ndarray], stored: np.ndarray, asking: np.ndarray,
     for band in band_keys(signature).T:
         order = np.argsort(band, kind="stable")
         for run in np.split(order, np.flatnonzero(np.diff(band[order])) + 1):
-            if len(run) < 2:
+            if len(run) < 2 or len(set(joined.tops(run).tolist())) == 1:
                 continue
             for at, x in enumerate(run[1:].tolist(), 1):
                 others = run[:at]
