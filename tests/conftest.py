@@ -55,6 +55,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

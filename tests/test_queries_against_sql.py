@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from tidemark import runs
-from tidemark.plans import chains, feed, history, jokes, marts, refresh, schedule, users
+from tidemark.plans import chains, change_feed, feed, history, jokes, marts, redaction, refresh, schedule, users, withdrawal
 from tidemark.streaming import landing, ready
 
 
@@ -27,7 +27,12 @@ LOAD = {"load_ts": LOAD_TS.isoformat(sep=" ")}
 
 OUTAGES = SPAN | {"jobs": ", ".join(f"'{job}'" for job in runs.SCHEDULED_JOBS)}
 
+BAD = {"start": runs.BAD_HOURS[0].isoformat(sep=" "), "end": runs.BAD_HOURS[1].isoformat(sep=" ")}
+
 CASES = {
+    "staging_change_feed": (runs.staging_change_feed, change_feed.STAGING_CHANGE_FEED_SQL),
+    "withdraw_bad_hours": (runs.withdraw_bad_hours, _fill(withdrawal.WITHDRAW_HOURS_SQL, **BAD)),
+    "redact_landed_passwords": (runs.redact_landed_passwords, redaction.REDACT_LANDED_PASSWORDS_SQL),
     "stream_landing_parts": (runs.stream_landing_parts, landing.LANDED_BY_DAY_SQL),
     "stream_ready_fetches": (runs.stream_ready_fetches, ready.READY_FETCHES_SQL),
     "user_change_history": (runs.user_change_history, history.USER_CHANGE_HISTORY_SQL),
@@ -107,6 +112,9 @@ def test_query_matches_sql_smallest_volume(spark, name):
 
 
 ODD_CASES = [
+    "staging_change_feed",
+    "withdraw_bad_hours",
+    "redact_landed_passwords",
     "stream_landing_parts",
     "stream_ready_fetches",
     "user_change_history",

@@ -26,14 +26,14 @@ from tidemark.operators.counts import days_frame, refresh_counts, rows_on_days
 from tidemark.operators.merge import replace_by_keys, upsert
 from tidemark.plans.marts import project_users_mart, refresh_counts_for_days, refresh_mart_for_days, touched_days
 from tidemark.plans.staging import merge_always, merge_newer, stage_latest_versioned, versioned_staging
-from tidemark.plans.users import FLAT_USERS_SQL, LATEST_USERS_SQL, checked_rows, flatten_users, flatten_valid
+from tidemark.plans.users import FLAT_USERS_SQL, LATEST_USERS_SQL, accepted_fetches, checked_rows, flatten_users, flatten_valid
 from tidemark.schemas import COMPLETED_INTERVALS, STAGING_COLUMNS, USERS_COUNT, USERS_MART
 from tidemark.store import AppendTable, KeyedTable, Table, Workspace
 
 
 def stage_flat_by_day(workspace: Workspace, fetches: DataFrame, run_key: str) -> Table:
     """Valid flattened fetches of the whole run, staged once and partitioned by logical date."""
-    flat = flatten_valid(checked_rows(fetches)).withColumn("logical_date", calendar_date("login_registration_ts"))
+    flat = flatten_valid(checked_rows(accepted_fetches(workspace, fetches))).withColumn("logical_date", calendar_date("login_registration_ts"))
     table = Table(workspace.spark, f"{workspace.root}/tmp/flat_users_{run_key}")
     table.write(flat, partition_by=["logical_date"])
     return table
@@ -105,7 +105,7 @@ def catch_up(fetches: DataFrame, workspace: Workspace, run_key: str, every: time
     return load_in_chunks(flat, staging, chunk_progress(workspace, run_key), every).select(*STAGING_COLUMNS)
 
 
-def _marts(workspace: Workspace, stored_counts: DataFrame | None, stored_mart: DataFrame | None) -> tuple[Table, Table]:
+def workspace_marts(workspace: Workspace, stored_counts: DataFrame | None, stored_mart: DataFrame | None) -> tuple[Table, Table]:
     """Both marts of the workspace; missing ones start from what is given, or empty."""
     counts = workspace.table("dm/users_count", USERS_COUNT)
     if stored_counts is not None and not counts.exists():
@@ -138,7 +138,7 @@ def backfill_hours(
     record = completed_intervals(workspace)
     # Written down, so that Spark knows how few hours there are: it then filters the fetches in place, before parsing.
     waiting = workspace.stage("hours", run_key, missing.select("logical_ts").join(record.read().select("logical_ts"), "logical_ts", "left_anti"))
-    rows = fetches.join(waiting.read(), "logical_ts", "left_semi").select(fetches.columns)
+    rows = accepted_fetches(workspace, fetches).join(waiting.read(), "logical_ts", "left_semi").select(fetches.columns)
     flat = workspace.stage("users_flat", run_key, flatten_users(rows))
     waiting.drop()
     latest = stage_latest_versioned(workspace, flat.read(), run_key)
@@ -146,7 +146,7 @@ def backfill_hours(
     out = {}
     try:
         if with_marts:
-            counts, mart = _marts(workspace, stored_counts, stored_mart)
+            counts, mart = workspace_marts(workspace, stored_counts, stored_mart)
             touched = days_frame(touched_days(flat.read(), staging.read()))
             if touched_table.exists():
                 touched = touched.union(touched_table.read()).distinct()
@@ -179,7 +179,7 @@ def run_hourly_chain(
     Each finished hour is recorded, so a restart resumes after it.
     """
     staging = versioned_staging(workspace, stored_staging)
-    counts, mart = _marts(workspace, stored_counts, stored_mart)
+    counts, mart = workspace_marts(workspace, stored_counts, stored_mart)
 
     def refresh_day(start: datetime, staging_after: DataFrame) -> None:
         day = workspace.spark.createDataFrame([(start.date(),)], "registration_date date")
@@ -243,7 +243,7 @@ def run_chain(
     Fetches that land later are for the next call.
     """
     staging = versioned_staging(workspace, stored_staging)
-    counts, mart = _marts(workspace, stored_counts, stored_mart)
+    counts, mart = workspace_marts(workspace, stored_counts, stored_mart)
     record = completed_intervals(workspace)
     flat_table, day_counts = (workspace.table(f"tmp/{name}_{run_key}") for name in ("chain_fetches", "chain_counts"))
     done = record.read().select("logical_ts")
@@ -253,7 +253,7 @@ def run_chain(
             day_counts.drop()
             flat_table.drop()
     if not flat_table.exists():
-        flat_table.write(flatten_users(fetches.join(done, "logical_ts", "left_anti").select(fetches.columns)))
+        flat_table.write(flatten_users(accepted_fetches(workspace, fetches).join(done, "logical_ts", "left_anti").select(fetches.columns)))
     flat = flat_table.read()
     if not day_counts.exists():
         day_counts.write(chain_day_counts(flat, staging.read()))
@@ -288,9 +288,9 @@ def run_one_interval(
     """
     hour = parse_hour(hour)
     staging = versioned_staging(workspace, stored_staging)
-    counts, mart = _marts(workspace, stored_counts, stored_mart)
+    counts, mart = workspace_marts(workspace, stored_counts, stored_mart)
     run_key = hour.strftime("%Y%m%d") + str(hour.hour)
-    flat = workspace.stage("users_flat", run_key, flatten_users(fetches.where(F.col("logical_ts") == ntz(hour))))
+    flat = workspace.stage("users_flat", run_key, flatten_users(accepted_fetches(workspace, fetches).where(F.col("logical_ts") == ntz(hour))))
     latest = stage_latest_versioned(workspace, flat.read(), run_key)
     try:
         batch, n_fetches = latest.read(), flat.read().count()

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import ntz
 from tidemark.functions.payloads import (
     is_object,
     leaf_text,
@@ -28,7 +29,7 @@ from tidemark.functions.payloads import (
 )
 from tidemark.operators.keys import assert_unique_keys, latest_per_key
 from tidemark.operators.merge import change_summary, upsert
-from tidemark.schemas import QUARANTINE, STAGING_COLUMNS, USERS_REGISTRATION
+from tidemark.schemas import QUARANTINE, STAGING_COLUMNS, USERS_REGISTRATION, WITHDRAWN_HOURS
 from tidemark.store import AppendTable, Table, Workspace
 
 LATEST_ORDER = ["login_registration_ts", "request_id"]
@@ -139,9 +140,21 @@ def upsert_change_summary(fetches: DataFrame, target: DataFrame) -> DataFrame:
     return change_summary(target, source, "login_uuid")
 
 
+def withdrawn_hours(workspace: Workspace) -> AppendTable:
+    """The periods whose fetches were withdrawn from the workspace's tables, each from ``start`` up to ``end``."""
+    return AppendTable(workspace.spark, f"{workspace.root}/state/withdrawn_hours", WITHDRAWN_HOURS)
+
+
+def accepted_fetches(workspace: Workspace, fetches: DataFrame) -> DataFrame:
+    """``fetches`` but for those of withdrawn hours; the few periods become filters on the scan."""
+    for period in withdrawn_hours(workspace).read().distinct().collect():
+        fetches = fetches.where((F.col("logical_ts") < ntz(period["start"])) | (F.col("logical_ts") >= ntz(period["end"])))
+    return fetches
+
+
 def stage_checked(workspace: Workspace, fetches: DataFrame, run_key: str) -> Table:
     """Parse and check the batch once into a run-scoped table (cuts the lineage to the bodies)."""
-    return workspace.stage("user_fetches_checked", run_key, checked_rows(fetches))
+    return workspace.stage("user_fetches_checked", run_key, checked_rows(accepted_fetches(workspace, fetches)))
 
 
 def stage_latest(workspace: Workspace, flat: DataFrame, run_key: str) -> Table:

@@ -18,7 +18,8 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.calendar import date_range
-from tidemark.plans import chains, feed, history, jokes, marts, refresh, schedule, sketches, users
+from tidemark.plans import chains, change_feed, feed, history, jokes, marts, redaction, refresh, schedule, sketches, users, withdrawal
+from tidemark.plans.staging import load_latest
 from tidemark.schemas import JOKES_COLUMNS, STAGING_COLUMNS, QUARANTINE, TABLE_SCHEMAS, USER_FETCHES, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.sources.landing import land_once
 from tidemark.store import AppendTable, Workspace, new_workspace
@@ -38,6 +39,8 @@ DAILY_RUN_AT = timedelta(hours=10)
 REFRESH_DAYS = date_range(date(2025, 12, 10), date(2025, 12, 16))
 UPSERT_WEEK = (datetime(2026, 1, 5), datetime(2026, 1, 12))
 ONE_HOUR = datetime(2025, 12, 15, 10, 0)
+# The user API sent wrong data in these hours.
+BAD_HOURS = (datetime(2025, 12, 24), datetime(2025, 12, 26))
 
 SCHEDULED_JOBS = ["users_ingest", "jokes_ingest", "users_mart_refresh", "users_count_refresh"]
 
@@ -365,6 +368,30 @@ def payload_schema_drift(spark, tables_dir):
     return history.payload_schema_drift(read(spark, tables_dir, "user_fetches"), _workspace(spark, "payload_schema_drift"), _run_key())
 
 
+def staging_change_feed(spark, tables_dir):
+    """What a load of all fetches changes in staging, published as it is loaded."""
+    ws = _workspace(spark, "staging_change_feed")
+    return change_feed.load_and_publish(read(spark, tables_dir, "user_fetches"), ws, _run_key(), read(spark, tables_dir, "users_registration")).read()
+
+
+# -- corrections after the fact --------------------------------------------------------------
+
+def withdraw_bad_hours(spark, tables_dir):
+    """Staging after all fetches were loaded and those of the bad hours withdrawn again; both marts follow."""
+    ws = _workspace(spark, "withdraw_bad_hours")
+    fetches, stored = read(spark, tables_dir, "user_fetches"), read(spark, tables_dir, "users_registration")
+    load_latest(fetches, ws, _run_key(), stored)
+    return withdrawal.withdraw_hours(
+        fetches, *BAD_HOURS, ws, _run_key(), stored, read(spark, tables_dir, "users_count"), read(spark, tables_dir, "users_mart")
+    )["staging"]
+
+
+def redact_landed_passwords(spark, tables_dir):
+    """The landed user responses without passwords; staging and the per-user mart lose theirs too."""
+    tables = [read(spark, tables_dir, name) for name in ("user_fetches", "users_registration", "users_mart")]
+    return redaction.redact_passwords(*tables, _workspace(spark, "redact_landed_passwords"))["landing"]
+
+
 # -- feed monitoring and sketches -----------------------------------------------------------
 
 def fetch_health_hourly(spark, tables_dir):

@@ -128,6 +128,9 @@ QUARANTINE = T.StructType(
 # Hourly intervals that finished loading, for sensors and resumable back-fills.
 COMPLETED_INTERVALS = T.StructType([T.StructField("logical_ts", T.TimestampNTZType()), T.StructField("fetches", T.LongType())])
 
+# Periods of logical hours, half-open, that loads leave out.
+WITHDRAWN_HOURS = T.StructType([T.StructField("start", T.TimestampNTZType()), T.StructField("end", T.TimestampNTZType())])
+
 TABLE_SCHEMAS = {
     "user_fetches": USER_FETCHES,
     "joke_fetches": JOKE_FETCHES,
