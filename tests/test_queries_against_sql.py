@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir
 from tidemark import runs
 from tidemark.plans import chains, change_feed, feed, history, jokes, marts, redaction, refresh, schedule, users, withdrawal
-from tidemark.streaming import landing, ready
+from tidemark.streaming import landing, ready, revisions
 
 
 def _fill(sql: str, **params) -> str:
@@ -30,6 +30,7 @@ OUTAGES = SPAN | {"jobs": ", ".join(f"'{job}'" for job in runs.SCHEDULED_JOBS)}
 BAD = {"start": runs.BAD_HOURS[0].isoformat(sep=" "), "end": runs.BAD_HOURS[1].isoformat(sep=" ")}
 
 CASES = {
+    "stream_count_revisions": (runs.stream_count_revisions, revisions.COUNT_REVISIONS_SQL),
     "staging_change_feed": (runs.staging_change_feed, change_feed.STAGING_CHANGE_FEED_SQL),
     "withdraw_bad_hours": (runs.withdraw_bad_hours, _fill(withdrawal.WITHDRAW_HOURS_SQL, **BAD)),
     "redact_landed_passwords": (runs.redact_landed_passwords, redaction.REDACT_LANDED_PASSWORDS_SQL),
@@ -112,6 +113,7 @@ def test_query_matches_sql_smallest_volume(spark, name):
 
 
 ODD_CASES = [
+    "stream_count_revisions",
     "staging_change_feed",
     "withdraw_bad_hours",
     "redact_landed_passwords",

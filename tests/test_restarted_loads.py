@@ -10,8 +10,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.builders import body, fetch_row, fetches, user
-from tidemark.plans import chains, users
-from tidemark.plans.staging import merge_newer, versioned_staging
+from tidemark.plans import chains, change_feed, users, withdrawal
+from tidemark.plans.staging import load_latest, merge_newer, versioned_staging
 from tidemark.schemas import STAGING_COLUMNS, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.store import AppendTable, KeyedTable, Table, Workspace
 
@@ -148,3 +148,53 @@ def test_hours_are_appended_as_they_are(spark, scratch):
     progress = AppendTable(spark, scratch, chains.COMPLETED_INTERVALS)
     progress.append(chains.hours_frame(spark, [(DAY1, 3), (DAY2, 0)]))
     assert rows_of(progress.read()) == [(DAY1, 3), (DAY2, 0)]
+
+
+def test_a_withdrawal_survives_a_stop_at_every_write(spark, scratch, monkeypatch):
+    landed = fetches(spark, one_user(spark))
+    stored, counts, mart = _stored(spark)
+    withdraw = lambda ws: withdrawal.withdraw_hours(landed, DAY3, DAY3 + timedelta(days=1), ws, "r", stored, counts, mart)
+    for nth in range(12):
+        ws = Workspace(spark, f"{scratch}/{nth}")
+        load_latest(landed, ws, "load", stored)
+        with monkeypatch.context() as patched:
+            stop_at(patched, nth)
+            try:
+                out, stopped = withdraw(ws), False
+            except Stop:
+                out, stopped = withdraw(ws), True
+        staging, days, users_mart = _tables(out)
+        # User 1 falls back to its fetch of the second day, user 2 to its stored row; user 5's stored row of the third day stays.
+        assert {(r[0][7], r[1], r[2]) for r in staging} == {
+            ("1", DAY2, "second"), ("2", DAY1, "stored2"), ("3", DAY2, "late"), ("4", DAY1, "stored4"), ("5", DAY3, "stored5")}
+        assert days == [(date(2025, 11, 1), 7), (date(2025, 12, 1), 2), (date(2025, 12, 2), 2), (date(2025, 12, 3), 1)]
+        assert {(r[0][7], r[2]) for r in users_mart} == {("1", "second"), ("2", "stored2"), ("4", "mart4"), ("8", "mart8")}
+        if not stopped:
+            break
+    assert nth > 5 and not stopped
+    assert _tables(withdraw(ws)) == [staging, days, users_mart]
+    # Later loads leave the hours out.
+    assert rows_of(load_latest(landed, ws, "again").read().select(*STAGING_COLUMNS)) == staging
+
+
+def test_each_change_is_published_once_whatever_write_stops(spark, scratch, monkeypatch):
+    rows, stored = one_user(spark), _stored(spark)[0]
+    first, everything = fetches(spark, rows[:2]), fetches(spark, rows)
+    for nth in range(2, 12):
+        ws = Workspace(spark, f"{scratch}/{nth}")
+        with monkeypatch.context() as patched:
+            stop_at(patched, nth)
+            try:
+                change_feed.load_and_publish(first, ws, "r", stored)
+                stopped = False
+            except Stop:
+                stopped = True
+        for _ in range(2):  # the second time there is nothing to publish
+            feed = change_feed.load_and_publish(everything, ws, "r", stored).read()
+        published = {(r.login_uuid[7], r.op, r.login_username) for r in feed.collect()}
+        assert published == {("1", "update", "third"), ("2", "update", "other"), ("3", "insert", "late")} and feed.count() == 3
+        if not stopped:
+            break
+    assert nth > 4 and not stopped
+    assert feed.where("op = 'insert'").first().changed_columns is None
+    assert feed.where("login_username = 'other'").first().changed_columns[:2] == ["login_registration_ts", "login_username"]

@@ -15,6 +15,7 @@ from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
 from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
 from tidemark.streaming.landing import read_days_stream, split_by_landing_day
 from tidemark.streaming.ready import read_log_stream, run_ready_stream
+from tidemark.streaming.revisions import run_revision_stream
 from tidemark.streaming.users import read_landing_stream, run_available, run_user_stream
 
 EARLY, LATE = datetime(2025, 12, 1, 5), datetime(2025, 12, 2, 5)
@@ -120,3 +121,24 @@ def test_a_run_keeps_its_last_two_snapshots(spark, scratch):
     for n in range(2, 6):
         table.write(table.read().union(spark.range(1)))
     assert table.read().count() == 5 and [version for version, _ in table._committed()] == [0, 3, 4]
+
+
+def test_count_revisions_do_not_depend_on_micro_batches(spark, scratch):
+    """The first user lands on the 2nd, then moves on within a landing day that two files share; the other one moves for good."""
+    at = lambda request, logical, landed, who: fetch_row(request, datetime(2025, 12, logical, 5), body(user(who)), fetched_at=datetime(2025, 12, landed, 7))
+    first = "00000000-0000-4000-8000-000000000001"
+    files = [
+        [at(1, 2, 2, first), at(2, 1, 2, OTHER)],
+        [at(3, 3, 4, first)],
+        [at(4, 1, 4, first), at(5, 4, 4, first), fetch_row(6, EARLY, "cut {")],
+        [at(5, 4, 4, first), at(7, 2, 5, OTHER)],
+    ]
+    run = lambda: run_revision_stream(read_landing_stream(spark, f"{scratch}/landing", max_files_per_trigger=1), Workspace(spark, f"{scratch}/ws"))
+    out = _run_between_landings(files, lambda rows: fetches(spark, rows), f"{scratch}/landing", run)
+    day = lambda d: date(2025, 12, d)
+    assert {tuple(r) for r in out["revisions"].collect()} == {
+        (day(2), day(2), 1, 0, 1), (day(2), day(1), 1, 0, 1),
+        (day(4), day(2), 0, 1, 0), (day(4), day(4), 1, 0, 1),
+        (day(5), day(1), 0, 1, 0), (day(5), day(2), 1, 0, 1),
+    }
+    assert {tuple(r) for r in out["counts"].collect()} == {(day(4), 1), (day(2), 1)}

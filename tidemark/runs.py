@@ -27,6 +27,7 @@ from tidemark.streaming.health import run_fetch_health_stream, run_reject_stream
 from tidemark.streaming.jokes import read_joke_stream, run_joke_stream
 from tidemark.streaming.landing import collect_stream, read_days_stream, split_by_landing_day
 from tidemark.streaming.ready import read_log_stream, run_ready_stream
+from tidemark.streaming.revisions import run_revision_stream
 from tidemark.streaming.users import read_landing_stream, run_user_stream
 
 FEED_START = datetime(2025, 11, 30, 21, 0)
@@ -464,6 +465,11 @@ def stream_users_mart(spark, tables_dir):
     return _user_stream(spark, tables_dir, "stream_users_mart", mart=True)["mart"].read()
 
 
+def stream_count_revisions(spark, tables_dir):
+    source = read_landing_stream(spark, tables_dir, glob="user_fetches.parquet")
+    return run_revision_stream(source, _workspace(spark, "stream_count_revisions"))["revisions"]
+
+
 def stream_load_jokes(spark, tables_dir, load_ts=None):
     ws = _workspace(spark, "stream_load_jokes")
     source = read_joke_stream(spark, tables_dir, glob="joke_fetches.parquet")

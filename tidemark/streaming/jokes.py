@@ -22,7 +22,7 @@ from tidemark.operators.merge import upsert_newer
 from tidemark.plans.jokes import checked_joke_rows, joke_rejects, latest_joke_per_id, project_checked
 from tidemark.schemas import JOKE_FETCHES, JOKES_COLUMNS, JOKES_EVERY_DAY, QUARANTINE
 from tidemark.store import AppendTable, Table, Workspace
-from tidemark.streaming.users import _tag_at_least, run_available
+from tidemark.streaming.users import tag_at_least, run_available
 
 STREAM_JOKE_COLUMNS = [*JOKES_COLUMNS, "request_id", "logical_ts"]
 
@@ -66,7 +66,7 @@ class JokeStreamSink:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if _tag_at_least(self.jokes, batch_id):
+        if tag_at_least(self.jokes, batch_id):
             return
         load_ts = self.load_time(batch_id)
         stage = self.workspace.stage("joke_fetches_checked", f"b{batch_id}", checked_joke_rows(batch))
