@@ -23,11 +23,6 @@ def hour_start(ts: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def day_start(ts: str | Column) -> Column:
-    t = _c(ts)
-    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.lit(0), F.lit(0), F.lit(0))
-
-
 def calendar_date(ts: str | Column) -> Column:
     """Calendar date of a zone-less time: 23:59:59.999999 and the next midnight differ."""
     return F.to_date(_c(ts))
@@ -42,10 +37,6 @@ def ntz(value: datetime | date | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def date_lit(value: date | str) -> Column:
-    return F.lit(value.isoformat() if isinstance(value, date) else value).cast("date")
-
-
 def add_hours(ts: str | Column, hours: int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), _c(ts))
 

@@ -17,10 +17,6 @@ def daily_counts(df: DataFrame, ts_col: str = "login_registration_ts", date_col:
     return df.groupBy(calendar_date(ts_col).alias(date_col)).agg(F.count(F.lit(1)).cast("int").alias("cnt"))
 
 
-def hourly_counts(df: DataFrame, hour_col: str = "hour_start") -> DataFrame:
-    return df.groupBy(hour_col).agg(F.count(F.lit(1)).alias("cnt"))
-
-
 def days_frame(days: DataFrame, date_col: str = "registration_date") -> DataFrame:
     """Distinct days; Spark picks the join from their size."""
     return days.select(date_col).where(F.col(date_col).isNotNull()).distinct()
