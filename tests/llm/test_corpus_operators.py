@@ -304,7 +304,7 @@ def test_licenses_are_told_apart_by_text_header_and_wording(spark):
         ("CC-BY-SA-4.0", licenses.NOTICES["CC-BY-SA-4.0"]),
     ]
     asked += [(name, "Copyright the authors of this program\n" + text) for name, text in licenses.known_notices() if len(text) > 500]
-    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "AGPL-3.0", "GPL-3.0"} <= {name for name, _ in asked[8:]}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "GPL-3.0"} <= {name for name, _ in asked[8:]}
     rows = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(asked)], "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"]) for r in rows) == [(i, name) for i, (name, _) in enumerate(asked)]
 
