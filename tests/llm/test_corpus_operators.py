@@ -134,7 +134,10 @@ def test_tree_links_connect_what_pairs_connect():
     assert grouped(links) == grouped(alike)
 
 
-def test_repeats_equal_a_plain_scan(spark, docs):
+@pytest.mark.parametrize("common", [repeats.COMMON_ROWS, 2])
+def test_repeats_equal_a_plain_scan(spark, docs, common, monkeypatch):
+    """Also where most anchors count as common and their strings are dealt out one by one."""
+    monkeypatch.setattr(repeats, "COMMON_ROWS", common)
     seen, expected = set(), {}
     for i, text in sorted(texts_of(docs).items()):
         data = text.encode()
@@ -148,8 +151,10 @@ def test_repeats_equal_a_plain_scan(spark, docs):
     assert {r["doc_id"]: tuple(r)[:5] for r in repeats.remove_repeats(spark, docs).collect()} == expected
 
 
-def test_repeated_rows_and_ids_keep_one_copy(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON_ROWS, 1])
+def test_repeated_rows_and_ids_keep_one_copy(spark, common, monkeypatch):
     """A repeated row is one document; different texts under one id, or without any, are documents of their own."""
+    monkeypatch.setattr(repeats, "COMMON_ROWS", common)
     rng = random.Random(8)
     prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
     shared, a, b, c, d = prose(150), prose(400), prose(130), prose(300), prose(200)

@@ -7,15 +7,21 @@ corpus, and only strings around an anchor that occurs twice are sorted, anchor b
 The sort is a deep-shallow one. A multikey sort orders the strings by their first 16 bytes. Where many
 begin alike, a blind trie orders the rest: it looks at the next eight bytes, branches where the strings
 of a group differ there, and passes over them where they agree.
+
+A passage that much of the corpus holds would bring all its strings to one sort. The strings of such an
+anchor are therefore dealt out one by one, by their own bytes, and each task first reduces equal ones
+to the earliest, so that any number of copies meets as one string for each task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +35,11 @@ PLACE_BITS = 24
 LARGEST = (1 << PLACE_BITS) - LENGTH
 GROUP_ROWS = 40_000
 SORTED_STRINGS = 1_500_000
+# An anchor is common with more rows than this, and more than one in MOST_COMMON of all rows, so there are fewer than MOST_COMMON.
+COMMON_ROWS = 40_000
+MOST_COMMON = 1_000_000
+HELD_STRINGS = 200_000
+DEALS = 1021
 # A document's place in the corpus: its id and a negative hash; without id two hashes, the second not negative.
 KEY = ["key", "mark"]
 
@@ -72,7 +83,13 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gram, start, count = anchors(data, offsets)
                 row = np.searchsorted(offsets, start, "right") - 1
                 keys = [batch.column(c).take(pa.array(texts.first + row)) for c in KEY]
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), *keys, pa.array((start - offsets[row] + begin) * 128 + count)], ["anchor", *KEY, "strings"])
+                strings = (start - offsets[row] + begin) * 128 + count
+                # An anchor found twice here needs no other witness; only its first row has to meet the rest of the corpus.
+                _, first, which, times = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+                spread = mix(keys[0].to_numpy().view(np.uint64) ^ mix(strings.view(np.uint64))) % np.uint64(DEALS) + np.uint64(2)
+                deal = np.where(times[which] > 1, spread.astype(np.int32), np.int32(0))
+                deal[first[times > 1]] = 1
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), *keys, pa.array(strings), pa.array(deal)], ["anchor", *KEY, "strings", "deal"])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,16 +99,64 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(texts if c == "text" else batch.column(c) for c in batch.schema.names)], batch.schema.names)
 
 
-def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for key, mark, packed, places in zip(*(batch.column(c) for c in (*KEY, "text", "places")), strict=True):
-            text = unpack.decompress(packed.as_py())
-            anchor, strings = places.values.field("anchor"), places.values.field("strings")
-            starts, counts = np.divmod(strings.to_numpy(), 128)
-            cuts = [text[a : a + n + LENGTH - 1] for a, n in zip(starts.tolist(), counts.tolist(), strict=True)]
-            keys = [pa.array([k.as_py()] * len(cuts), pa.int64()) for k in (key, mark)]
-            yield pa.RecordBatch.from_arrays([anchor, *keys, pa.array(starts), pa.array(cuts, pa.binary())], ["anchor", *KEY, "start", "bytes"])
+def _strings(anchor: list, key: list, mark: list, start: list, end: list, cuts: list) -> pa.RecordBatch:
+    numbers = [pa.array(c, pa.int64()) for c in (anchor, key, mark, start, end)]
+    return pa.RecordBatch.from_arrays([*numbers, pa.array(cuts, pa.binary())], ["anchor", *KEY, "start", "end", "bytes"])
+
+
+class _Common:
+    """Single strings of common anchors: the earliest of equal ones, and the places of all later ones."""
+
+    def __init__(self) -> None:
+        self.first: dict[bytes, tuple[bool, int, int, int]] = {}
+        self.later: list[tuple[bool, int, int, int]] = []
+
+    def add(self, text: bytes, key: int, mark: int, start: int, count: int) -> None:
+        for at in range(start, start + count):
+            place, string = (mark >= 0, key, mark, at), text[at : at + LENGTH]
+            held = self.first.setdefault(string, place)
+            if held is not place:
+                self.first[string] = min(held, place)
+                self.later.append(max(held, place))
+
+    def take(self) -> Iterator[pa.RecordBatch]:
+        """Strings to be compared with other tasks', and ranges without bytes that are known as repeated."""
+        if self.first:
+            _, key, mark, start = zip(*self.first.values(), strict=True)
+            yield _strings([zlib.crc32(s) for s in self.first], key, mark, start, [at + LENGTH for at in start], list(self.first))
+        ranges: list[list[int]] = []
+        for _, key, mark, at in sorted(self.later):
+            if ranges and ranges[-1][:2] == [key, mark] and at <= ranges[-1][3]:
+                ranges[-1][3] = at + LENGTH
+            else:
+                ranges.append([key, mark, at, at + LENGTH])
+        if ranges:
+            key, mark, start, end = zip(*ranges, strict=True)
+            yield _strings(key, key, mark, start, end, [None] * len(ranges))
+        self.__init__()
+
+
+def _around(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack, held = zstandard.ZstdDecompressor(), _Common()
+        for batch in batches:
+            for key, mark, packed, places in zip(*(batch.column(c).to_pylist() if c in KEY else batch.column(c) for c in (*KEY, "text", "places")), strict=True):
+                text = unpack.decompress(packed.as_py())
+                # A row that the table repeats may bring a place twice.
+                strings, at = np.unique(places.values.field("strings").to_numpy(), return_index=True)
+                anchor = places.values.field("anchor").to_numpy()[at]
+                starts, counts = np.divmod(strings, 128)
+                alone = np.isin(anchor, common)
+                for start, count in zip(starts[alone].tolist(), counts[alone].tolist(), strict=True):
+                    held.add(text, key, mark, start, count)
+                    if len(held.first) + len(held.later) > HELD_STRINGS:
+                        yield from held.take()
+                starts, ends = starts[~alone], (starts + counts)[~alone] + LENGTH - 1
+                n = len(starts)
+                yield _strings(anchor[~alone], [key] * n, [mark] * n, starts, ends, [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+        yield from held.take()
+
+    return cut
 
 
 def sort_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +188,10 @@ def sort_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> tupl
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Byte ranges (key, mark, start, end) of strings that an earlier place has too."""
-    table = table.combine_chunks()
+    known = table.filter(pc.is_null(table["bytes"])).select([*KEY, "start", "end"])
+    table = table.filter(pc.is_valid(table["bytes"])).combine_chunks()
+    if not len(table):
+        return known
     texts = table.column("bytes").combine_chunks().cast(pa.large_binary())
     anchor, key, mark, place = (table.column(c).to_numpy() for c in ("anchor", *KEY, "start"))
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -155,7 +223,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     begin = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
     last = np.append(begin[1:], len(hit))[: len(begin)] - 1
     at = place[row[begin]] + step[begin]
-    return pa.table({"key": key[row[begin]], "mark": mark[row[begin]], "start": at, "end": at + last - begin + LENGTH})
+    return pa.concat_tables([known, pa.table({"key": key[row[begin]], "mark": mark[row[begin]], "start": at, "end": at + last - begin + LENGTH})])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +251,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Earlier means in a document with smaller doc_id, or further ahead in the same one. Documents without
     id come last. Rows that repeat a doc_id are one document if their texts are equal; else the order of
-    their hashes decides. Null texts are empty.
+    their hashes decides. Null texts are empty. A task that runs again must find its rows in the same
+    order, as it does in a table read from files.
     """
     staging = Staging(spark, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("hash", F.md5("text"))
@@ -194,9 +263,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     first = marks.groupBy("hash").agg(F.min(F.struct("mark", "key")).alias("first"))
     copies = staging.save(marks.join(first, "hash").where((F.struct("mark", "key") > F.col("first")) & (F.col("size") >= LENGTH)).select(*KEY, F.lit(True).alias("copy")))
 
-    near = Window.partitionBy("anchor").orderBy(*KEY, "strings")
-    found = keyed.select(*KEY, "text").mapInArrow(_anchored, "anchor long, key long, mark long, strings long")
-    twice = F.lag("key").over(near).isNotNull() | F.lead("key").over(near).isNotNull()
+    near = Window.partitionBy("anchor", F.greatest("deal", F.lit(1))).orderBy(*KEY, "strings")
+    found = keyed.select(*KEY, "text").mapInArrow(_anchored, "anchor long, key long, mark long, strings long, deal int")
+    twice = (F.col("deal") > 0) | F.lag("key").over(near).isNotNull() | F.lead("key").over(near).isNotNull()
     # A row that the table repeats is searched once.
     place = F.struct(*KEY, "strings")
     shared = found.withColumn("twice", twice & ~F.lag(place).over(near).eqNullSafe(place)).where("twice").drop("twice").join(copies.select(*KEY), KEY, "left_anti")
@@ -204,8 +273,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     packed = keyed.select("doc_id", *KEY, "text").mapInArrow(_packed, "doc_id long, key long, mark long, text binary")
     once = packed.select(*KEY, "text", F.lag("key").over(Window.partitionBy(*KEY).orderBy(*KEY)).isNull().alias("once")).where("once").drop("once")
-    around = once.join(by_doc.hint("merge"), KEY).select(*KEY, "text", "places").mapInArrow(_around, "anchor long, key long, mark long, start long, bytes binary")
-    groups = max(1, (by_doc.agg(F.sum(F.size("places"))).first()[0] or 0) // GROUP_ROWS)
+    rows = by_doc.agg(F.sum(F.size("places"))).first()[0] or 0
+    each = by_doc.select(F.explode("places").alias("place")).groupBy("place.anchor").agg(F.count("*").alias("n"), F.sum(F.col("place.strings") % 128).alias("strings"))
+    common = each.where(F.col("n") > max(COMMON_ROWS, rows // MOST_COMMON)).toPandas()
+    around = once.join(by_doc.hint("merge"), KEY).select(*KEY, "text", "places").mapInArrow(
+        _around(common["anchor"].to_numpy(np.int64)), "anchor long, key long, mark long, start long, end long, bytes binary"
+    )
+    groups = 1 + (rows + int(common["strings"].sum())) // GROUP_ROWS
     ranges = around.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInArrow(_repeated, "key long, mark long, start long, end long")
     removed = staging.save(ranges.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
     judged = packed.join(removed.hint("merge"), KEY, "left").join(copies, KEY, "left")
