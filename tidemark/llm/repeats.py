@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,8 +100,8 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(texts if c == "text" else batch.column(c) for c in batch.schema.names)], batch.schema.names)
 
 
-def _strings(anchor: list, key: list, mark: list, start: list, end: list, cuts: list) -> pa.RecordBatch:
-    numbers = [pa.array(c, pa.int64()) for c in (anchor, key, mark, start, end)]
+def _strings(anchor: ArrayLike, key: ArrayLike, mark: ArrayLike, start: ArrayLike, end: ArrayLike, cuts: list[bytes | None]) -> pa.RecordBatch:
+    numbers = [pa.array(np.asarray(c, np.int64)) for c in (anchor, key, mark, start, end)]
     return pa.RecordBatch.from_arrays([*numbers, pa.array(cuts, pa.binary())], ["anchor", *KEY, "start", "end", "bytes"])
 
 
@@ -140,20 +141,33 @@ def _around(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, held = zstandard.ZstdDecompressor(), _Common()
         for batch in batches:
-            for key, mark, packed, places in zip(*(batch.column(c).to_pylist() if c in KEY else batch.column(c) for c in (*KEY, "text", "places")), strict=True):
+            places = batch.column("places")
+            doc = pc.list_parent_indices(places).to_numpy()
+            anchor, strings = (places.flatten().field(c).to_numpy() for c in ("anchor", "strings"))
+            # A row that the table repeats may bring a place twice.
+            order = np.lexsort((strings, doc))
+            order = order[(np.diff(doc[order], prepend=-1) != 0) | (np.diff(strings[order], prepend=-1) != 0)]
+            doc, anchor = doc[order], anchor[order]
+            start, count = np.divmod(strings[order], 128)
+            end, dealt = start + count + LENGTH - 1, np.isin(anchor, common)
+            key, mark = (batch.column(c).to_numpy()[doc] for c in KEY)
+            edges = np.searchsorted(doc, np.arange(len(batch) + 1)).tolist()
+            cuts: list[bytes] = []
+            rows, size = [], 0
+            for packed, first, last in zip(batch.column("text"), edges[:-1], edges[1:], strict=True):
                 text = unpack.decompress(packed.as_py())
-                # A row that the table repeats may bring a place twice.
-                strings, at = np.unique(places.values.field("strings").to_numpy(), return_index=True)
-                anchor = places.values.field("anchor").to_numpy()[at]
-                starts, counts = np.divmod(strings, 128)
-                alone = np.isin(anchor, common)
-                for start, count in zip(starts[alone].tolist(), counts[alone].tolist(), strict=True):
-                    held.add(text, key, mark, start, count)
+                for i in first + np.flatnonzero(dealt[first:last]):
+                    held.add(text, int(key[i]), int(mark[i]), int(start[i]), int(count[i]))
                     if len(held.first) + len(held.later) > HELD_STRINGS:
                         yield from held.take()
-                starts, ends = starts[~alone], (starts + counts)[~alone] + LENGTH - 1
-                n = len(starts)
-                yield _strings(anchor[~alone], [key] * n, [mark] * n, starts, ends, [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+                whole = first + np.flatnonzero(~dealt[first:last])
+                rows.append(whole)
+                cuts += [text[a:b] for a, b in zip(start[whole].tolist(), end[whole].tolist(), strict=True)]
+                size += len(text)
+                if size > SLICE_BYTES or last == len(doc):
+                    at = np.concatenate(rows)
+                    yield _strings(anchor[at], key[at], mark[at], start[at], end[at], cuts)
+                    cuts, rows, size = [], [], 0
         yield from held.take()
 
     return cut
