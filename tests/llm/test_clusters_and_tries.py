@@ -9,6 +9,8 @@ import hashlib
 import math
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -127,6 +129,12 @@ def test_trie_equals_walking_all_prefixes(spark, scratch, monkeypatch, shard):
     assert len(nodes) == len(set(nodes)) and set(nodes) == trie(rebuilt(rows))
 
 
+@pytest.mark.parametrize("module", ["conversation_trie", "clustering"])
+def test_tasks_need_no_module_that_another_task_loaded(module):
+    """An executor's first task may be one of these: pyarrow's functions must be there in a new interpreter."""
+    subprocess.run([sys.executable, "-c", f"import pyarrow, tidemark.llm.{module}\npyarrow.compute.equal"], check=True)
+
+
 def test_no_conversations_have_no_trie(spark, scratch):
     spark.createDataFrame([], "conv_id long, turn int, role string, text string").write.parquet(f"{scratch}/conversations.parquet")
     assert conversation_trie.shared_openings(spark, scratch).count() == 0

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def _whole(dimensions: int, scale: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("embedding")
-            right = pa.compute.fill_null(pa.compute.equal(pa.compute.list_value_length(column), dimensions), False)
+            right = pc.fill_null(pc.equal(pc.list_value_length(column), dimensions), False)
             kept = pa.RecordBatch.from_arrays([batch.column("vec_id"), column], ["vec_id", "embedding"]).filter(right)
             values = kept.column("embedding").flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False).reshape(-1, dimensions)
             finite = np.isfinite(values).all(axis=1)

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,7 +200,7 @@ def shard_nodes(paths: pa.Table, before: list | None, after: list | None) -> pa.
 
 
 def _shard(paths: pa.Table, bounds: pa.Table) -> pa.Table:
-    order = pa.compute.sort_indices(paths.select(["place"]), [("place", "ascending")])
+    order = pc.sort_indices(paths.select(["place"]), [("place", "ascending")])
     return shard_nodes(paths.take(order), bounds.column("before")[0].as_py(), bounds.column("after")[0].as_py())
 
 
