@@ -36,6 +36,8 @@ PERCENT = 80
 BLOCK_SETS = 2000
 BLOCK_SHINGLES = 2_000_000
 GUEST_SHARE = 32  # one in so many sets of a block, taken from the whole group
+BUCKET_SHINGLES = 1_000_000
+ID_WORDS = 1 << 19  # of 64 bits each
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +103,57 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, group, _lists(*shingle_sets(texts), rows)], ["doc_id", "part", "shingles"])
 
 
+def _deal(buckets: int):
+    """Shown shingles dealt out by their hash: a row for each bucket and batch, with the sets and how many shingles each has there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks, first = np.unique(batch.column("mark").to_numpy(), return_index=True)  # copies show the same
+            sets = batch.take(pa.array(first))
+            shown = sets.column("shown")
+            shingle, owner = shown.flatten().to_numpy(), np.repeat(np.arange(len(first)), np.diff(shown.offsets.to_numpy()))
+            bucket = (mix(shingle.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            shingle, owner, bucket = shingle[order], owner[order], bucket[order]
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(bucket, prepend=-1) != 0))
+            cuts = np.append(np.searchsorted(new, starts), len(new)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(v)) for v in (marks[owner[new]], sets.column("n_shingles").to_numpy()[owner[new]].astype(np.int32), np.diff(new, append=len(owner)).astype(np.int32))]
+            shingles = pa.ListArray.from_arrays(np.append(starts, len(bucket)).astype(np.int32), pa.array(shingle))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *lists, shingles], ["bucket", "marks", "n", "times", "shingles"])
+
+    return run
+
+
+def _shared_shingles(table: pa.Table) -> pa.Table:
+    """Of one bucket: the shingles that different sets show, with each set and the number of rows that hold them."""
+    flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
+    times, shingle = flat("times"), flat("shingles")
+    mark, n = np.repeat(flat("marks"), times), np.repeat(flat("n"), times)
+    order = np.lexsort((mark, shingle))
+    shingle, mark, n = shingle[order], mark[order], n[order]
+    starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])[: len(shingle)])
+    held = np.diff(starts, append=len(shingle))
+    shared = np.repeat(mark[starts] != mark[starts + held - 1], held)
+    shared[1:] &= (shingle[1:] != shingle[:-1]) | (mark[1:] != mark[:-1])
+    return pa.table({"mark": mark[shared], "n": n[shared], "shingle": shingle[shared], "held": np.repeat(held, held)[shared].astype(np.int32)})
+
+
+def may_be_among(docs: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """``docs`` with ``flag``: false only if the value of ``column`` isn't in the same column of ``ids``.
+
+    One bit for each hash of an id makes a small table that every task gets, so texts that a join with
+    ``ids`` can't find needn't be shuffled. Its size is fixed; with very many ids more rows are flagged.
+    """
+    longest = max([*docs.columns, flag], key=len)
+    word, bit, bits = (f"{longest}_{name}" for name in ("word", "bit", "bits"))  # names that no column has
+    hashed = F.xxhash64(column)
+    place = {word: F.pmod(hashed, F.lit(ID_WORDS)).cast("int"), bit: F.pmod(F.shiftrightunsigned(hashed, 32), F.lit(64)).cast("int")}
+    known = ids.select(column).withColumns(place).groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(bit))).alias(bits))
+    found = docs.withColumns(place).join(F.broadcast(known), word, "left")
+    return found.select(*docs.columns, F.coalesce(F.getbit(bits, bit) == 1, F.lit(False)).alias(flag))
+
+
 class PrefixTree:
     """Sets of ranks in ascending order as a tree whose edges hold runs of ranks."""
 
@@ -285,22 +338,27 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PE
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = staging.save(docs.mapInArrow(_summaries(percent), "doc_id long, n_shingles long, mark long, mark2 long, shown array<long>"))
     same = ["n_shingles", "mark", "mark2"]
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-
-    # Shown shingles that different sets share, with the number of (set, task) pairs as their frequency.
-    shown = sets.where("n_shingles > 0 and doc_id is not null").select("mark", F.col("n_shingles").cast("int").alias("n"), F.explode("shown").alias("shingle"))
-    shared = shown.groupBy("shingle").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.count("*").cast("int").alias("held")).where("low <> high")
-    kept = shown.join(shared.select("shingle", "held"), "shingle").groupBy("mark", "n").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("by_rarity"))
+    # Shown shingles that different sets share, with the number of (set, batch) pairs as their frequency.
+    shown = sets.where("n_shingles > 0 and doc_id is not null").select("mark", "n_shingles", "shown")
+    buckets = -(-(shown.agg(F.sum(F.size("shown"))).first()[0] or 1) // BUCKET_SHINGLES)
+    dealt = shown.mapInArrow(_deal(buckets), "bucket int, marks array<long>, n array<int>, times array<int>, shingles array<long>")
+    shared = dealt.groupBy("bucket").applyInArrow(_shared_shingles, "mark long, n int, shingle long, held int")
+    kept = shared.groupBy("mark", "n").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("by_rarity"))
     # Partners have at least percent of n shingles and share `least` of those shown, so one of the rarer is common to both.
     least = F.expr(f"greatest(1, cast(floor(ceil(n * {percent} / 100) / 16) as int))")
     rarer = F.slice("by_rarity", F.lit(1), F.size("by_rarity") - least + 1)
     candidates = staging.save(kept.where(F.size("by_rarity") >= least).select("mark", F.explode(rarer.getField("shingle")).alias("shingle")))
+    # From here on the shown shingles only take room.
+    every, sets = sets, staging.save(sets.drop("shown"))
+    staging.drop(every)
+    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     meets = candidates.groupBy("shingle").agg(F.min("mark").alias("b"))
     groups = components(candidates.join(meets, "shingle").select(F.col("mark").alias("a"), "b"), staging)
 
     members = staging.save(classes.join(groups.withColumnRenamed("node", "mark"), "mark").select("first_id", "n_shingles", F.col("component").alias("part")))
     # Both sides are large in a large corpus, so they meet by sorting at any size.
-    full = docs.join(members.hint("merge").select(F.col("first_id").alias("doc_id"), "part"), "doc_id").mapInArrow(_full_sets, "doc_id long, part long, shingles array<long>")
+    wanted = members.select(F.col("first_id").alias("doc_id"), "part")
+    full = may_be_among(docs, "doc_id", wanted, "wanted").where("wanted").select("doc_id", "text").join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, part long, shingles array<long>")
     found = components(link_groups(staging.save(full), members, _meeting(percent), staging), staging)
     first = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return sets.select("doc_id", *same).join(first, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
