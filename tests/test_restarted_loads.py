@@ -10,8 +10,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.builders import body, fetch_row, fetches, user
+from tidemark import store
 from tidemark.plans import chains, change_feed, users, withdrawal
-from tidemark.plans.staging import load_latest, merge_newer, versioned_staging
+from tidemark.plans.staging import load_latest, merge_always, merge_newer, versioned_staging
 from tidemark.schemas import STAGING_COLUMNS, USERS_COUNT, USERS_MART, USERS_REGISTRATION
 from tidemark.store import AppendTable, KeyedTable, Table, Workspace
 
@@ -198,3 +199,23 @@ def test_each_change_is_published_once_whatever_write_stops(spark, scratch, monk
     assert nth > 4 and not stopped
     assert feed.where("op = 'insert'").first().changed_columns is None
     assert feed.where("login_username = 'other'").first().changed_columns[:2] == ["login_registration_ts", "login_username"]
+
+
+def test_chunks_add_only_what_they_change(spark, scratch, monkeypatch):
+    """A catch-up by day never writes the whole table again, but for a fold now and then."""
+    monkeypatch.setattr(store, "ADDITIONS", 2)
+    ws, days = Workspace(spark, scratch), [datetime(2025, 12, d, 5) for d in range(1, 6)]
+    stored = spark.createDataFrame([stored_row(n, DAY1) for n in range(1, 10)], USERS_REGISTRATION)
+    rows = [fetch_row(i, day, body(user(uuid(n), login__username=f"fetch{i}"))) for i, (day, n) in enumerate(zip(days, (1, 2, 1, 3, 1)), 1)]
+    whole = []
+    monkeypatch.setattr(KeyedTable, "_commit_parts", lambda self, df, *args, _write=KeyedTable._commit_parts: whole.append(args) or _write(self, df, *args))
+    after = chains.catch_up(fetches(spark, rows), ws, "r", timedelta(days=1), stored=stored)
+    expected = {("1", "fetch5"), ("2", "fetch2"), ("3", "fetch4")} | {(str(n), f"stored{n}") for n in range(4, 10)}
+    assert {(r.login_uuid[7], r.login_username) for r in after.collect()} == expected and after.count() == 9
+    assert len(whole) == 3 and len(versioned_staging(ws).additions()) == 1
+    # A part and a merge over newer rows see the additions too; the merge wins over them.
+    staging = versioned_staging(ws)
+    older = users.flatten_users(fetches(spark, [fetch_row(9, DAY1, body(user(uuid(1), login__username="again")))])).select(staging.schema.fieldNames())
+    assert rows_of(staging.read(staging.parts_of(older)).where("request_id = 5").select("login_username")) == [("fetch5",)]
+    assert rows_of(merge_always(staging, older).where(f"login_uuid = '{uuid(1)}'").select("login_username")) == [("again",)]
+    assert not staging.additions() and staging.read().count() == 9

@@ -25,7 +25,7 @@ from tidemark.functions.calendar import calendar_date, ntz
 from tidemark.operators.counts import days_frame, refresh_counts, rows_on_days
 from tidemark.operators.merge import replace_by_keys, upsert
 from tidemark.plans.marts import project_users_mart, refresh_counts_for_days, refresh_mart_for_days, touched_days
-from tidemark.plans.staging import merge_always, merge_newer, stage_latest_versioned, versioned_staging
+from tidemark.plans.staging import add_newer, merge_always, stage_latest_versioned, versioned_staging
 from tidemark.plans.users import FLAT_USERS_SQL, LATEST_USERS_SQL, accepted_fetches, checked_rows, flatten_users, flatten_valid
 from tidemark.schemas import COMPLETED_INTERVALS, STAGING_COLUMNS, USERS_COUNT, USERS_MART
 from tidemark.store import AppendTable, KeyedTable, Table, Workspace
@@ -86,7 +86,7 @@ def load_in_chunks(
     for start, hours in groupby(waiting, key=lambda pair: pair[0] if every == timedelta(hours=1) else pair[0].replace(hour=0)):
         hours = list(hours)
         of_hours = ", ".join(f"timestamp_ntz'{ts}'" for ts, _ in hours)
-        after = merge_newer(staging, flat.where(f"logical_date = date'{start:%Y-%m-%d}' AND login_registration_ts IN ({of_hours})"))
+        after = add_newer(staging, flat.where(f"logical_date = date'{start:%Y-%m-%d}' AND login_registration_ts IN ({of_hours})"))
         if after_chunk is not None:
             after_chunk(start, after)
         progress.append(hours_frame(staging.spark, hours))
