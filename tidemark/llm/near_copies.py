@@ -33,6 +33,7 @@ from tidemark.llm.words import Texts, mix, shingles, slices, words
 
 SHINGLE = 5
 PERCENT = 80
+SHOWN_OVERLAP = 32
 BLOCK_SETS = 2000
 BLOCK_SHINGLES = 2_000_000
 GUEST_SHARE = 32  # one in so many sets of a block, taken from the whole group
@@ -68,9 +69,13 @@ def least_overlap(n, percent: int):
     return -(-percent * n // 100)
 
 
-def spare(n):
-    """Shown shingles that two similar sets of about ``n`` share beyond the first."""
-    return np.maximum(n // 16, 1)
+def shown_overlap(n, percent: int):
+    """Shown shingles that two similar sets share at least, if the smaller one has ``n``.
+
+    It never falls with ``n``. Short sets show most of their shingles, or all, as texts that have just a
+    common phrase together would otherwise link up to ever larger groups.
+    """
+    return np.minimum(least_overlap(n, percent), np.maximum(n // 16, SHOWN_OVERLAP))
 
 
 def _summaries(percent: int):
@@ -86,7 +91,7 @@ def _summaries(percent: int):
                     ends = np.cumsum(n)
                     marks.append((total[ends] - total[ends - n]).view(np.int64))
                 place = np.arange(len(row)) - np.searchsorted(row, row)
-                shown = place < (n - least_overlap(n, percent) + spare(n))[row]
+                shown = place < (n - least_overlap(n, percent) + shown_overlap(n, percent))[row]
                 ids = batch.column("doc_id").slice(texts.first, rows)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(n), pa.array(marks[0]), pa.array(marks[1]), _lists(row[shown], key[shown], rows)], ["doc_id", "n_shingles", "mark", "mark2", "shown"]
@@ -306,14 +311,16 @@ def link_groups(full: DataFrame, members: DataFrame, meeting: Callable[[pa.Table
     ``meeting`` finds them between two blocks of a group, as :func:`_meeting` does.
     """
     number = F.xxhash64("doc_id")
-    sizes = members.groupBy("part").agg(_blocks(F.lit(True)).alias("blocks"))
+    # Few groups have several blocks, however large the corpus, so every task gets the list of them.
+    sizes = staging.save(members.groupBy("part").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1"))
     guest = F.pmod(F.xxhash64("doc_id", F.lit("guest")), F.col("blocks") * GUEST_SHARE) == 0
     at = F.when(guest, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(number, F.col("blocks")).cast("int")))
-    alone = full.join(sizes, "part").withColumn("block", F.explode(at)).withColumns({"left": F.col("block"), "right": F.col("block")})
+    dealt = full.join(F.broadcast(sizes), "part", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    alone = dealt.withColumn("block", F.explode(at)).withColumns({"left": F.col("block"), "right": F.col("block")})
     near = staging.save(components(staging.save(_meet(alone, meeting)), staging).select(F.col("node").alias("a"), F.col("component").alias("b")))
 
     # Of the groups with several blocks: which sets are outside the largest component?
-    large = members.join(sizes.where("blocks > 1").select("part"), "part").withColumnRenamed("first_id", "doc_id")
+    large = members.join(F.broadcast(sizes.select("part")), "part").withColumnRenamed("first_id", "doc_id")
     state = staging.save(large.join(near.withColumnRenamed("a", "doc_id"), "doc_id", "left").select("part", "doc_id", "n_shingles", F.coalesce("b", "doc_id").alias("component")))
     largest = state.groupBy("part", "component").count().groupBy("part").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     known = state.join(largest, "part").withColumn("outside", F.col("component") != F.col("largest"))
@@ -322,7 +329,7 @@ def link_groups(full: DataFrame, members: DataFrame, meeting: Callable[[pa.Table
     block = F.when(F.col("outside"), F.pmod(number, F.col("outer"))).otherwise(F.col("outer") + F.pmod(number, F.col("inner"))).cast("int")
     met = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
     placed = known.join(rooms, "part").select("part", "doc_id", block.alias("block"), met.alias("met")).distinct()
-    pairs = full.join(placed, ["part", "doc_id"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
+    pairs = full.join(F.broadcast(sizes.select("part")), "part", "left_semi").join(placed, ["part", "doc_id"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
     across = pairs.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
     return near.union(staging.save(_meet(across, meeting)))
 
@@ -345,7 +352,8 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, percent: int = PE
     shared = dealt.groupBy("bucket").applyInArrow(_shared_shingles, "mark long, n int, shingle long, held int")
     kept = shared.groupBy("mark", "n").agg(F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("by_rarity"))
     # Partners have at least percent of n shingles and share `least` of those shown, so one of the rarer is common to both.
-    least = F.expr(f"greatest(1, cast(floor(ceil(n * {percent} / 100) / 16) as int))")
+    smaller = f"cast(ceil(n * {percent} / 100) as int)"  # the least size of a partner
+    least = F.expr(f"least(cast(ceil({smaller} * {percent} / 100) as int), greatest({smaller} div 16, {SHOWN_OVERLAP}))").cast("int")
     rarer = F.slice("by_rarity", F.lit(1), F.size("by_rarity") - least + 1)
     candidates = staging.save(kept.where(F.size("by_rarity") >= least).select("mark", F.explode(rarer.getField("shingle")).alias("shingle")))
     # From here on the shown shingles only take room.
