@@ -219,3 +219,13 @@ def test_chunks_add_only_what_they_change(spark, scratch, monkeypatch):
     assert rows_of(staging.read(staging.parts_of(older)).where("request_id = 5").select("login_username")) == [("fetch5",)]
     assert rows_of(merge_always(staging, older).where(f"login_uuid = '{uuid(1)}'").select("login_username")) == [("again",)]
     assert not staging.additions() and staging.read().count() == 9
+
+
+def test_a_month_of_additions_never_writes_the_whole_table_again(spark, scratch, monkeypatch):
+    stored = spark.createDataFrame([stored_row(n, DAY1) for n in (1, 9)], USERS_REGISTRATION)
+    staging, whole = versioned_staging(Workspace(spark, scratch), stored), []
+    monkeypatch.setattr(KeyedTable, "_commit_parts", lambda self, df, *args, _write=KeyedTable._commit_parts: whole.append(args) or _write(self, df, *args))
+    for day in range(1, 32):
+        staging.add(spark.createDataFrame([(*stored_row(1, datetime(2025, 12, day)), day)], staging.schema).coalesce(1))
+    assert not whole and len(staging.additions()) == 31
+    assert rows_of(staging.read().select("login_uuid", "request_id")) == [(uuid(1), 31), (uuid(9), None)]

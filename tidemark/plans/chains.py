@@ -86,9 +86,9 @@ def load_in_chunks(
     for start, hours in groupby(waiting, key=lambda pair: pair[0] if every == timedelta(hours=1) else pair[0].replace(hour=0)):
         hours = list(hours)
         of_hours = ", ".join(f"timestamp_ntz'{ts}'" for ts, _ in hours)
-        after = add_newer(staging, flat.where(f"logical_date = date'{start:%Y-%m-%d}' AND login_registration_ts IN ({of_hours})"))
+        add_newer(staging, flat.where(f"logical_date = date'{start:%Y-%m-%d}' AND login_registration_ts IN ({of_hours})"))
         if after_chunk is not None:
-            after_chunk(start, after)
+            after_chunk(start, staging.read())
         progress.append(hours_frame(staging.spark, hours))
     return staging.read()
 
